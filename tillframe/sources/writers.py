@@ -6,6 +6,8 @@ half-written output behind, and rerunning a write is safe.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +68,28 @@ def empty_partition(spark, path: str, col: str, value: str, schema, fmt: str = "
     from pyspark.sql.types import StructType
     empty = spark.createDataFrame([], StructType(data_schema))
     empty.write.mode("overwrite").format(fmt).save(partition_path(path, col, value))
+
+
+def publish_table(spark, df: DataFrame, version_root: str, table: str,
+                  unique_key: list[str] | None = None) -> str:
+    """Write ``df`` as a new version and switch table ``table`` to it.
+
+    The rows are written to a fresh folder under ``version_root``; only when
+    that write has committed does the catalog entry move to the new folder,
+    in one metadata step.  Readers of ``table`` therefore see the old rows or
+    the new rows, never a mix.  With ``unique_key`` the refresh fails, before
+    anything is written, if a key would appear twice.
+    """
+    if unique_key:
+        dupes = df.groupBy(*unique_key).count().filter(F.col("count") > 1)
+        if dupes.limit(1).count() > 0:
+            raise ValueError(f"{table}: key {unique_key} would not be unique")
+    location = f"{version_root.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    quoted = "`" + table.replace("`", "``") + "`"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source="parquet")
+    return table
