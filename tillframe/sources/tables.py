@@ -13,3 +13,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Read several tables of one folder, in the order named."""
     return [read_table(spark, root, n) for n in names]
+
+
+def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str] | None = None) -> DataFrame:
+    """Read a ``partitionBy`` table with partition columns typed by ``schema``.
+
+    Without a schema Spark guesses partition column types from folder names
+    (``2022-05`` stays text, ``2022-05-01`` becomes a date); the declared
+    schema makes the type explicit.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*(columns or schema.fieldNames()))
