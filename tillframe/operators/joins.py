@@ -24,3 +24,11 @@ def scalar(df: DataFrame, *cols: str) -> F.Column:
     if len(cols) == 1:
         return df.select(cols[0]).scalar()
     return df.select(F.struct(*cols).alias("_s")).scalar()
+
+
+def natural_join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on every column name the two sides share, keeping one copy of each."""
+    shared = [c for c in left.columns if c in set(right.columns)]
+    if not shared:
+        raise ValueError("the two tables share no column name")
+    return left.join(right, shared, how)

@@ -148,3 +148,37 @@ def audit_rows(batch: DataFrame, at, first_id: int = 1) -> DataFrame:
     stamp = F.lit(dt.datetime.fromisoformat(at) if isinstance(at, str) else at).cast("timestamp_ntz")
     return numbered.select(F.col("audit_id").cast("bigint"), "log_description",
                            stamp.alias("log_timestamp"))
+
+
+def append_batches(table_path: str, batches: list[tuple[str, DataFrame]], rule: Column) -> list[dict]:
+    """Append batches to a stored table in order, each accepted or rejected whole.
+
+    ``rule`` is true for a bad row.  Each batch is checked completely before
+    any of it is written; a rejected batch leaves the table unchanged.
+    Returns one report entry per batch: label, accepted, bad row count.
+    """
+    report = []
+    for label, batch in batches:
+        bad = batch_violations(batch, rule)
+        if bad == 0:
+            batch.write.mode("append").parquet(table_path)
+        report.append({"batch": label, "accepted": bad == 0, "bad_rows": bad})
+    return report
+
+
+def record_sales(spark, sales_path: str, audit_path: str, batch: DataFrame, at) -> DataFrame:
+    """Append a batch to the sales table and one audit row per sale to the audit log.
+
+    Audit ids continue after the largest id already in the log.  Returns the
+    audit rows written for this batch.
+    """
+    try:
+        last = spark.read.parquet(audit_path).agg(F.max("audit_id")).first()[0] or 0
+    except Exception as exc:  # no audit log yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        last = 0
+    batch.write.mode("append").parquet(sales_path)
+    rows = audit_rows(batch, at, last + 1)
+    rows.write.mode("append").parquet(audit_path)
+    return spark.read.parquet(audit_path).filter(F.col("audit_id") > last)

@@ -46,13 +46,16 @@ def write_partitioned(df: DataFrame, path: str, col: str, fmt: str = "parquet")
      .format(fmt).save(path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, col: str, fmt: str = "parquet") -> None:
+def overwrite_partitions(df: DataFrame, path: str, col: str, fmt: str = "parquet",
+                         spread: bool = True) -> None:
     """Replace only the ``col`` partitions that have rows in ``df``.
 
     Other partitions stay exactly as they were.  Spark stages the new files and
     swaps the touched partitions at job commit, so a failed job changes nothing.
+    ``spread=False`` writes ``df`` as it is partitioned, for inputs that must
+    not be evaluated twice (range partitioning samples its input first).
     """
-    (spread_by(df, col).write.mode("overwrite")
+    ((spread_by(df, col) if spread else df).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(col).format(fmt).save(path))
 
