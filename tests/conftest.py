@@ -6,7 +6,7 @@ import pytest
 
 from tillframe.session import build_session
 
-TABLES = ["raw_sales", "customer_dumps", "user_profiles", "purchases", "film", "actor",
+TABLES = ["part", "raw_sales", "customer_dumps", "user_profiles", "purchases", "film", "actor",
           "category", "film_actor", "film_category", "inventory", "rental", "payment"]
 
 

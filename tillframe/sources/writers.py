@@ -96,3 +96,36 @@ def publish_table(spark, df: DataFrame, version_root: str, table: str,
     else:
         spark.catalog.createTable(table, path=location, source="parquet")
     return table
+
+
+def publish_tables(spark, tables: dict[str, DataFrame], version_root: str) -> None:
+    """Write several tables as one new version, then switch them all.
+
+    Every table is written before any catalog entry moves, so a failed write
+    leaves all of them on their previous version.
+    """
+    location = f"{version_root.rstrip('/')}/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{location}/{name}")
+    for name in tables:
+        quoted = "`" + name.replace("`", "``") + "`"
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}/{name}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=f"{location}/{name}", source="parquet")
+
+
+def replace_partitions(spark, df: DataFrame, path: str, col: str, values: list[str],
+                       fmt: str = "parquet") -> None:
+    """Replace the ``col`` partitions named in ``values`` with ``df``'s rows for them.
+
+    Partitions not named stay untouched.  A named value without rows in
+    ``df`` has its partition emptied.
+    """
+    chosen = df.filter(F.col(col).isin(*values))
+    present = {r[0] for r in chosen.select(col).distinct().collect()}
+    overwrite_partitions(chosen, path, col, fmt)
+    for value in values:
+        if value not in present:
+            empty_partition(spark, path, col, value, df.schema, fmt)
