@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month abbreviations, January to December.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec"]
+# The three accepted date shapes as one pattern: a 4-digit year, then
+# "-Mon-", "-M-" or "/M/", then a 1-2 digit day.  \z anchors at the very end:
+# Java's $ would also accept a trailing newline.
+DATE_SHAPE = r"^[0-9]{4}(-[A-Za-z]{3}-|-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}\z"
 
-# The three accepted date shapes.  \z anchors at the very end: Java's $ would
-# also accept a trailing newline.
-NAMED_MONTH_SHAPE = r"^[0-9]{4}-[A-Za-z]{3}-[0-9]{1,2}\z"
-DASHED_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-SLASHED_SHAPE = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
+# Parse patterns of the three shapes.  Spark reads month names in any case.
+NAMED_MONTH_FORMAT = "yyyy-MMM-d"
+DASHED_FORMAT = "yyyy-M-d"
+SLASHED_FORMAT = "yyyy/M/d"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -38,22 +38,18 @@ def parse_dirty_date(c: Column | str, strict: bool = True) -> Column:
     Any other text, including text with surrounding spaces, gives NULL.  Text
     of an accepted shape that is no real date (``2022-02-30``, ``2022-Foo-1``)
     fails the job when ``strict``.
+
+    One regular expression checks the shape; two characters then pick the
+    format, and the text is parsed once.
     """
     c = _as_col(c)
-    named = c.rlike(NAMED_MONTH_SHAPE)
-    shaped = named | c.rlike(DASHED_SHAPE) | c.rlike(SLASHED_SHAPE)
-    parts = F.split(c, "[-/]")
-    month = F.when(
-        named,
-        F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                         F.lower(parts.getItem(1))),
-    ).otherwise(parts.getItem(1).cast("int"))
-    normalized = F.concat_ws("-", parts.getItem(0), month.cast("string"),
-                             parts.getItem(2).cast("int").cast("string"))
-    parsed = F.try_to_date(normalized, "yyyy-M-d")
-    return (F.when(~shaped | c.isNull(), F.lit(None).cast("date"))
-            .when(parsed.isNull(), _fail_or_null(strict, "not a valid date: ", c))
-            .otherwise(parsed))
+    slashed = F.substring(c, 5, 1) == F.lit("/")
+    named = F.substring(c, 6, 1) > F.lit("9")
+    parsed = (F.when(slashed, F.try_to_date(c, SLASHED_FORMAT))
+              .when(named, F.try_to_date(c, NAMED_MONTH_FORMAT))
+              .otherwise(F.try_to_date(c, DASHED_FORMAT)))
+    checked = F.coalesce(parsed, _fail_or_null(strict, "not a valid date: ", c).cast("date"))
+    return F.when(c.rlike(DATE_SHAPE), checked).otherwise(F.lit(None).cast("date"))
 
 
 def clean_price(c: Column | str, strict: bool = True) -> Column:
@@ -65,18 +61,15 @@ def clean_price(c: Column | str, strict: bool = True) -> Column:
     """
     c = _as_col(c)
     value = F.regexp_replace(c, r"[^0-9.]", "").try_cast("double")
-    return (F.when(c.isNull(), F.lit(None).cast("double"))
-            .when(value.isNull(), _fail_or_null(strict, "not a valid price: ", c))
-            .otherwise(value))
+    return F.when(c.isNotNull(), F.coalesce(
+        value, _fail_or_null(strict, "not a valid price: ", c).cast("double")))
 
 
 def strict_bigint(c: Column | str, strict: bool = True) -> Column:
     """Read integer text as a 64-bit integer; other text fails when ``strict``."""
     c = _as_col(c)
-    value = c.try_cast("bigint")
-    return (F.when(c.isNull(), F.lit(None).cast("bigint"))
-            .when(value.isNull(), _fail_or_null(strict, "not an integer: ", c))
-            .otherwise(value))
+    return F.when(c.isNotNull(), F.coalesce(
+        c.try_cast("bigint"), _fail_or_null(strict, "not an integer: ", c).cast("bigint")))
 
 
 def split_full_name(c: Column | str, strict: bool = True) -> tuple[Column, Column]:

@@ -1,0 +1,21 @@
+"""Parallelism helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one Parquet row group is scanned by one task, and
+    expensive row-wise work (parsing, regex cleaning) would then use one core.
+    Large inputs arrive in many splits and are returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

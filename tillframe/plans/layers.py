@@ -16,6 +16,7 @@ from tillframe.functions.cleaning import (
     clean_price, parse_dirty_date, split_full_name, strict_bigint,
 )
 from tillframe.functions.dates import age_years
+from tillframe.operators.parallel import spread_small
 from tillframe.sources import writers
 
 
@@ -24,7 +25,7 @@ def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
 
     One row per raw line; nothing is dropped or de-duplicated.
     """
-    return raw.select(
+    return spread_small(raw).select(
         strict_bigint("CustomerId", strict).alias("client_id"),
         parse_dirty_date("PurchaseDate", strict).alias("purchase_date"),
         F.col("Product").alias("product_name"),
@@ -56,7 +57,7 @@ def newest_dump(dumps: DataFrame, dir_col: str = "dump_dir") -> DataFrame:
 
 def silver_customers(dumps: DataFrame, strict: bool = True) -> DataFrame:
     """Typed customers of the newest dump, repeated lines kept."""
-    return newest_dump(dumps).select(
+    return newest_dump(spread_small(dumps)).select(
         strict_bigint("Id", strict).alias("client_id"),
         F.col("FirstName").alias("first_name"),
         F.col("LastName").alias("last_name"),
@@ -76,7 +77,7 @@ def silver_user_profiles(profiles: DataFrame, strict: bool = True) -> DataFrame:
         parsed = F.when(birth.isNotNull() & parsed.isNull(),
                         F.raise_error(F.concat(F.lit("not a valid birth date: "), birth))
                         ).otherwise(parsed)
-    return profiles.select(
+    return spread_small(profiles).select(
         "email",
         first.alias("first_name"),
         last.alias("last_name"),
@@ -196,15 +197,17 @@ def write_silver_sales(raw: DataFrame, path: str, strict: bool = True) -> None:
     """
     silver = silver_sales(raw, strict)
     if strict:
-        writers.validate(silver)
-    writers.write_partitioned(silver, path, "purchase_date")
+        writers.checked_write(silver, lambda df: writers.write_partitioned(df, path, "purchase_date"))
+    else:
+        writers.write_partitioned(silver, path, "purchase_date")
 
 
 def write_replacing(df: DataFrame, path: str, strict: bool = True) -> None:
     """Check every row of ``df``, then replace the table at ``path`` with it."""
     if strict:
-        writers.validate(df)
-    writers.replace_table(df, path)
+        writers.checked_write(df, lambda checked: writers.replace_table(checked, path))
+    else:
+        writers.replace_table(df, path)
 
 
 def run_layers(spark, raw_sales: DataFrame, dumps: DataFrame, profiles: DataFrame,

@@ -21,20 +21,35 @@ def validate(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
+def checked_write(df: DataFrame, write) -> None:
+    """Run ``write(df)`` only after every row of ``df`` evaluated without error.
+
+    ``df`` is persisted while it is checked, so the write reuses the checked
+    rows instead of computing them again; lost cached blocks are recomputed
+    from lineage.
+    """
+    df.persist()
+    try:
+        validate(df)
+        write(df)
+    finally:
+        df.unpersist()
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Create the table at ``path`` or replace all of its rows."""
     df.write.mode("overwrite").format(fmt).save(path)
 
 
 def spread_by(df: DataFrame, col: str) -> DataFrame:
-    """Range-partition on ``col`` plus a row hash.
+    """Cluster rows by ``col`` before a partitioned write, without skew.
 
-    Each task then writes few partition folders, and a value holding a large
-    share of the rows is still split over several tasks, because the hash
-    breaks ties inside one value.
+    The rebalance hint hash-partitions on ``col`` so each task writes few
+    partition folders; adaptive execution then splits a value holding a large
+    share of the rows over several tasks and merges small partitions, with
+    no sampling pass over the input.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(F.col(col).asc_nulls_first(), row_hash)
+    return df.hint("rebalance", col)
 
 
 def write_partitioned(df: DataFrame, path: str, col: str, fmt: str = "parquet") -> None:
