@@ -2,7 +2,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -81,3 +81,24 @@ def test_layer_jobs_match_sql(spark, request, name, folder):
 
 def test_flagship_is_not_empty(spark, sf001):
     assert jobs.sales_by_state(spark, sf001).count() > 0
+
+
+def test_layers_rerun_gives_same_tables(spark, odd, tmp_path):
+    from tillframe.sources.tables import read_table
+    raw, dumps, profiles = (read_table(spark, odd, t) for t in ["raw_sales", "customer_dumps", "user_profiles"])
+    out = str(tmp_path / "flow")
+    first = sorted(layers.run_layers(spark, raw, dumps, profiles, out).collect())
+    sales_first = spark.read.parquet(out + "/silver/sales").count()
+    second = sorted(layers.run_layers(spark, raw, dumps, profiles, out).collect())
+    assert first == second and spark.read.parquet(out + "/silver/sales").count() == sales_first == raw.count()
+
+
+def test_bad_value_fails_before_the_table_is_touched(spark, tmp_path):
+    schema = "CustomerId string, PurchaseDate string, Product string, Price string"
+    path = str(tmp_path / "silver")
+    good = spark.createDataFrame([("1", "2022-9-1", "TV", "10")], schema)
+    layers.write_silver_sales(good, path)
+    bad = spark.createDataFrame([("2", "2022-2-30", "TV", "10")], schema)
+    with pytest.raises(Exception):
+        layers.write_silver_sales(bad, path)
+    assert [r.client_id for r in spark.read.parquet(path).collect()] == [1]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillframe import schemas
 from tillframe.plans import layers
-from tillframe.sources import writers
 from tillframe.sources.tables import read_table
 from tillframe.storage import new_run_dir
 
