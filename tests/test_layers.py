@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of_spark
 from tillframe.functions.cleaning import clean_price, parse_dirty_date, split_full_name
 from tillframe.functions.dates import age_years
 from tillframe.jobs import layers as jobs
@@ -87,9 +87,9 @@ def test_layers_rerun_gives_same_tables(spark, odd, tmp_path):
     from tillframe.sources.tables import read_table
     raw, dumps, profiles = (read_table(spark, odd, t) for t in ["raw_sales", "customer_dumps", "user_profiles"])
     out = str(tmp_path / "flow")
-    first = sorted(layers.run_layers(spark, raw, dumps, profiles, out).collect())
+    first = rows_of_spark(layers.run_layers(spark, raw, dumps, profiles, out))
     sales_first = spark.read.parquet(out + "/silver/sales").count()
-    second = sorted(layers.run_layers(spark, raw, dumps, profiles, out).collect())
+    second = rows_of_spark(layers.run_layers(spark, raw, dumps, profiles, out))
     assert first == second and spark.read.parquet(out + "/silver/sales").count() == sales_first == raw.count()
 
 
