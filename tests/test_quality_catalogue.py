@@ -80,3 +80,16 @@ def test_json_documents_reject_invalid(spark, sf001):
     assert [(r.id, r.k) for r in got] == [(1, 5), (3, None)]
     stored = catalogue.load_json_documents(spark, sf001)
     assert stored.count() == spark.read.parquet(sf001 + "/events.parquet").count()
+
+
+def test_export_reload_is_strict_without_ansi(spark, tmp_path):
+    df = spark.createDataFrame([("1", "123.45")], "id string, amount string")
+    export.write_export(df, str(tmp_path / "bad"))
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.DecimalType(4, 2))])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            export.read_export(spark, str(tmp_path / "bad"), schema).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -72,7 +72,19 @@ def _parse_array(c: Column) -> Column:
 
 
 def _parse_timestamp(c: Column) -> Column:
-    return F.regexp_replace(c, r"\+00$", "Z").cast("timestamp")
+    return F.regexp_replace(c, r"\+00$", "Z")
+
+
+def _strict_cast(text: Column, value: Column, data_type: T.DataType, name: str) -> Column:
+    """``value`` cast to ``data_type``; a non-NULL field that does not fit fails the job.
+
+    ``try_cast`` plus an explicit error keeps this strict whatever the
+    session's ANSI setting is.
+    """
+    cast = value.try_cast(data_type)
+    failure = F.raise_error(F.concat(F.lit(f"{name}: value does not fit {data_type.simpleString()}: "),
+                                     text)).cast(data_type)
+    return F.when(text.isNull(), F.lit(None).cast(data_type)).otherwise(F.coalesce(cast, failure))
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -81,13 +93,16 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     raw = spark.read.schema(text).options(**_READ_CSV).csv(path)
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        text = F.col(f.name)
         if isinstance(f.dataType, T.ArrayType):
-            c = _parse_array(c)
-        elif isinstance(f.dataType, T.TimestampType):
-            c = _parse_timestamp(c)
+            value = _parse_array(text)
+            cols.append(value.cast(f.dataType).alias(f.name))
+            continue
+        if isinstance(f.dataType, T.TimestampType):
+            value = _parse_timestamp(text)
         elif isinstance(f.dataType, T.BooleanType):
-            c = F.when(c == "t", F.lit(True)).when(c == "f", F.lit(False)).when(
-                c.isNotNull(), F.raise_error(F.concat(F.lit("not a boolean: "), c)))
-        cols.append(c.cast(f.dataType).alias(f.name))
+            value = F.when(text == "t", F.lit("true")).when(text == "f", F.lit("false")).otherwise(text)
+        else:
+            value = text
+        cols.append(_strict_cast(text, value, f.dataType, f.name).alias(f.name))
     return raw.select(*cols)

@@ -92,25 +92,30 @@ def publish_table(spark, df: DataFrame, version_root: str, table: str,
                   unique_key: list[str] | None = None) -> str:
     """Write ``df`` as a new version and switch table ``table`` to it.
 
-    The rows are written to a fresh folder under ``version_root``; only when
-    that write has committed does the catalog entry move to the new folder,
+    The rows are written once, to a fresh folder under ``version_root``; only
+    when that write has committed (and, with ``unique_key``, the stored rows
+    proved unique on the key) does the catalog entry move to the new folder,
     in one metadata step.  Readers of ``table`` therefore see the old rows or
-    the new rows, never a mix.  With ``unique_key`` the refresh fails, before
-    anything is written, if a key would appear twice.
+    the new rows, never a mix, and a refresh that fails leaves the old rows.
     """
-    if unique_key:
-        dupes = df.groupBy(*unique_key).count().filter(F.col("count") > 1)
-        if dupes.limit(1).count() > 0:
-            raise ValueError(f"{table}: key {unique_key} would not be unique")
     location = f"{version_root.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
+    if unique_key:
+        stored = spark.read.parquet(location)
+        dupes = stored.groupBy(*unique_key).count().filter(F.col("count") > 1)
+        if dupes.limit(1).count() > 0:
+            raise ValueError(f"{table}: key {unique_key} would not be unique; table left unchanged")
+    _point_table(spark, table, location)
+    return table
+
+
+def _point_table(spark, table: str, location: str) -> None:
     quoted = "`" + table.replace("`", "``") + "`"
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path=location, source="parquet")
-    return table
 
 
 def publish_tables(spark, tables: dict[str, DataFrame], version_root: str) -> None:
@@ -123,12 +128,7 @@ def publish_tables(spark, tables: dict[str, DataFrame], version_root: str) -> No
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{location}/{name}")
     for name in tables:
-        quoted = "`" + name.replace("`", "``") + "`"
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{location}/{name}'")
-            spark.catalog.refreshTable(name)
-        else:
-            spark.catalog.createTable(name, path=f"{location}/{name}", source="parquet")
+        _point_table(spark, name, f"{location}/{name}")
 
 
 def replace_partitions(spark, df: DataFrame, path: str, col: str, values: list[str],
