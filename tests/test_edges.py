@@ -127,3 +127,9 @@ def test_rewards_limits_are_strict(spark):
     pay = spark.createDataFrame(rows, "payment_id bigint, customer_id bigint, amount decimal(5,2), payment_date timestamp")
     out = rental.rewards_report(pay, min_count=3, min_amount="20.00", as_of="2022-08-15").collect()
     assert [r.customer_id for r in out] == [2]
+
+
+def test_conform_rounds_before_integer_casts(spark):
+    batch = spark.createDataFrame([("a", 99.99), ("b", 99.4)], "client string, price double")
+    schema = T.StructType([T.StructField("client", T.StringType()), T.StructField("price", T.IntegerType())])
+    assert [r.price for r in maintenance.conform(batch, schema).orderBy("client").collect()] == [100, 99]
