@@ -12,6 +12,9 @@ def spread_small(df: DataFrame) -> DataFrame:
     expensive row-wise work (parsing, regex cleaning) would then use one core.
     Large inputs arrive in many splits and are returned unchanged, so no
     shuffle is added where the data is big.
+
+    Use it on a table as read: counting the partitions of a plan that already
+    contains a shuffle would run that shuffle.
     """
     if df.isStreaming:
         return df

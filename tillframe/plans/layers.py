@@ -16,7 +16,6 @@ from tillframe.functions.cleaning import (
     clean_price, parse_dirty_date, split_full_name, strict_bigint,
 )
 from tillframe.functions.dates import age_years
-from tillframe.operators.parallel import spread_small
 from tillframe.sources import writers
 
 
@@ -25,7 +24,7 @@ def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
 
     One row per raw line; nothing is dropped or de-duplicated.
     """
-    return spread_small(raw).select(
+    return raw.select(
         strict_bigint("CustomerId", strict).alias("client_id"),
         parse_dirty_date("PurchaseDate", strict).alias("purchase_date"),
         F.col("Product").alias("product_name"),
@@ -57,7 +56,7 @@ def newest_dump(dumps: DataFrame, dir_col: str = "dump_dir") -> DataFrame:
 
 def silver_customers(dumps: DataFrame, strict: bool = True) -> DataFrame:
     """Typed customers of the newest dump, repeated lines kept."""
-    return newest_dump(spread_small(dumps)).select(
+    return newest_dump(dumps).select(
         strict_bigint("Id", strict).alias("client_id"),
         F.col("FirstName").alias("first_name"),
         F.col("LastName").alias("last_name"),
@@ -77,7 +76,7 @@ def silver_user_profiles(profiles: DataFrame, strict: bool = True) -> DataFrame:
         parsed = F.when(birth.isNotNull() & parsed.isNull(),
                         F.raise_error(F.concat(F.lit("not a valid birth date: "), birth))
                         ).otherwise(parsed)
-    return spread_small(profiles).select(
+    return profiles.select(
         "email",
         first.alias("first_name"),
         last.alias("last_name"),
