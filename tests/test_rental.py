@@ -9,7 +9,8 @@ JOBS = ["films_per_category", "top_actors_by_rentals", "top_actor_films_by_renta
         "sales_by_film_category", "category_revenue_by_month", "sales_by_store",
         "refresh_rental_by_category", "inventory_in_stock", "inventory_held_by_customer",
         "film_in_stock", "film_not_in_stock", "customer_balance", "rewards_report",
-        "overdue_rentals", "orphan_payments", "payment_month_partitions"]
+        "overdue_rentals", "orphan_payments", "payment_month_partitions",
+        "customer_activity", "staff_activity"]
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -162,6 +162,18 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.orphan_payments(t.payment, t.rental)
 
 
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rental customer: first and last rental, counts and home store."""
+    t = _Tables(spark, data_dir)
+    return ops.customer_activity(t.rental, t.inventory)
+
+
+def staff_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staff member: rentals handled and payments taken."""
+    t = _Tables(spark, data_dir)
+    return ops.staff_activity(t.rental, t.payment)
+
+
 def payment_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store payments with one partition per UTC month and read them back."""
     path = new_run_dir(spark, "payment_by_month")
@@ -336,3 +348,28 @@ SELECT p.* FROM payment p WHERE NOT EXISTS (SELECT 1 FROM rental r WHERE r.renta
 PAYMENT_MONTH_PARTITIONS_SQL = """
 SELECT *, strftime(payment_date AT TIME ZONE 'UTC', '%Y-%m') AS pay_month FROM payment
 """
+
+CUSTOMER_ACTIVITY_SQL = """
+WITH per_store AS (
+  SELECT r.customer_id, i.store_id, count(*) AS n
+  FROM rental r LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+  GROUP BY r.customer_id, i.store_id),
+home AS (
+  SELECT customer_id, store_id AS home_store FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, store_id) AS k
+    FROM per_store WHERE store_id IS NOT NULL) WHERE k = 1)
+SELECT r.customer_id, min(r.rental_date) AS first_rental, max(r.rental_date) AS last_rental,
+       count(*) AS rentals, count(*) FILTER (WHERE r.return_date IS NULL) AS open_rentals,
+       any_value(h.home_store) AS home_store
+FROM rental r LEFT JOIN home h ON h.customer_id = r.customer_id
+GROUP BY r.customer_id
+"""
+
+STAFF_ACTIVITY_SQL = """
+WITH r AS (SELECT staff_id, count(*) AS rentals FROM rental GROUP BY staff_id),
+p AS (SELECT staff_id, count(*) AS payments, CAST(sum(amount) AS DECIMAL(18,2)) AS payment_total
+      FROM payment GROUP BY staff_id)
+SELECT coalesce(r.staff_id, p.staff_id) AS staff_id, coalesce(r.rentals, 0) AS rentals,
+       coalesce(p.payments, 0) AS payments, coalesce(p.payment_total, 0) AS payment_total
+FROM r FULL JOIN p ON r.staff_id = p.staff_id
+"""

@@ -301,3 +301,38 @@ def orphan_payments(payment, rental) -> DataFrame:
 def with_pay_month(payment) -> DataFrame:
     """Payments with ``pay_month``, the UTC ``YYYY-MM`` of the payment time."""
     return payment.withColumn("pay_month", month_label(utc_date("payment_date")))
+
+
+def customer_activity(rental, inventory) -> DataFrame:
+    """Per rental customer: first and last rental, rental count, open rentals and home store.
+
+    The home store is the store owning most of the copies the customer
+    rented (ties to the smaller store id).  Rentals are counted per
+    (customer, copy) before copies are looked up, so a customer with a large
+    share of the rentals is a handful of rows by then.
+    """
+    per_copy = rental.groupBy("customer_id", "inventory_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("return_date").isNull()).alias("_open"),
+        F.min("rental_date").alias("_first"), F.max("rental_date").alias("_last"))
+    per_store = (per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id", "left")
+                 .groupBy("customer_id", "store_id")
+                 .agg(F.sum("_n").alias("_n"), F.sum("_open").alias("_open"),
+                      F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    known = F.col("store_id").isNotNull()
+    return per_store.groupBy("customer_id").agg(
+        F.min("_first").alias("first_rental"), F.max("_last").alias("last_rental"),
+        F.sum("_n").cast("bigint").alias("rentals"), F.sum("_open").cast("bigint").alias("open_rentals"),
+        F.max_by(F.when(known, F.col("store_id")),
+                 F.when(known, F.struct(F.col("_n"), (-F.col("store_id")).alias("_s")))).alias("home_store"))
+
+
+def staff_activity(rental, payment) -> DataFrame:
+    """Per staff member: rentals handled, payments taken and their exact total."""
+    rentals = rental.groupBy("staff_id").agg(F.count(F.lit(1)).alias("rentals"))
+    payments = payment.groupBy("staff_id").agg(F.count(F.lit(1)).alias("payments"),
+                                               _money_sum("amount").alias("payment_total"))
+    return (rentals.join(payments, "staff_id", "full")
+            .select("staff_id", F.coalesce("rentals", F.lit(0)).alias("rentals"),
+                    F.coalesce("payments", F.lit(0)).alias("payments"),
+                    F.coalesce("payment_total", F.lit(0).cast(MONEY)).alias("payment_total")))
