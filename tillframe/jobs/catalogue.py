@@ -51,7 +51,7 @@ def load_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), compared with the jobs by the tests.
 
 _STOP = "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
 _WORDS = "'[\\p{L}\\p{Nd}]+'"

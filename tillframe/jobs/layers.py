@@ -105,7 +105,7 @@ def state_product_age_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the same tables, registered as views.
+# Equivalent SQL (DuckDB dialect) over the same tables, registered as views; the tests compare.
 
 _MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
 

@@ -70,7 +70,7 @@ def cluster_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), compared with the jobs by the tests.
 
 SALES_MONTH_PARTITIONS_SQL = """
 SELECT *, CASE WHEN purchase_date >= DATE '2021-01-01' AND purchase_date < DATE '2023-01-01'

@@ -60,7 +60,7 @@ def purge_old_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), compared with the jobs by the tests.
 
 def _constraint_report_sql() -> str:
     parts = []

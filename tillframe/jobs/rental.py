@@ -184,7 +184,7 @@ def payment_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), compared with the jobs by the tests.
 
 _PER_FILM = """pf AS (SELECT i.film_id, count(*) AS n FROM rental r
                    JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY i.film_id)"""

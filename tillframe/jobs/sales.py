@@ -116,7 +116,7 @@ def number_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).
+# Equivalent SQL (DuckDB dialect), compared with the jobs by the tests.
 
 SALES_BY_CLIENT_SQL = """
 SELECT client, CAST(sum(price) AS BIGINT) AS total_sales FROM purchases GROUP BY client
