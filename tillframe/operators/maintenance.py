@@ -172,10 +172,11 @@ def record_sales(spark, sales_path: str, audit_path: str, batch: DataFrame, at)
     Audit ids continue after the largest id already in the log.  Returns the
     audit rows written for this batch.
     """
+    from tillframe.sources.tables import path_missing
     try:
         last = spark.read.parquet(audit_path).agg(F.max("audit_id")).first()[0] or 0
-    except Exception as exc:  # no audit log yet
-        if "PATH_NOT_FOUND" not in str(exc):
+    except Exception as exc:
+        if not path_missing(exc):
             raise
         last = 0
     batch.write.mode("append").parquet(sales_path)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tillframe.schemas import FEED_RECORD
 from tillframe.sources import feed, files, writers
+from tillframe.sources.tables import path_missing
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("ds", T.DateType()),
@@ -38,10 +39,11 @@ def _days(start, end) -> list[str]:
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """Days loaded so far; an empty table before the first load."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    except Exception as exc:  # no ledger yet: nothing is loaded
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except Exception as exc:
+        if path_missing(exc):
             return spark.createDataFrame([], LEDGER_SCHEMA)
         raise
 

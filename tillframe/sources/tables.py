@@ -24,3 +24,9 @@ def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str]
     """
     df = spark.read.schema(schema).parquet(path)
     return df.select(*(columns or schema.fieldNames()))
+
+
+def path_missing(exc: Exception) -> bool:
+    """Whether a read failed only because its path does not exist yet."""
+    from pyspark.errors import AnalysisException
+    return isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" in str(exc)
