@@ -133,3 +133,12 @@ def test_conform_rounds_before_integer_casts(spark):
     batch = spark.createDataFrame([("a", 99.99), ("b", 99.4)], "client string, price double")
     schema = T.StructType([T.StructField("client", T.StringType()), T.StructField("price", T.IntegerType())])
     assert [r.price for r in maintenance.conform(batch, schema).orderBy("client").collect()] == [100, 99]
+
+
+def test_spread_small_only_touches_inputs_with_few_splits(spark):
+    from tillframe.operators.parallel import spread_small
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small(one).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert spread_small(many) is many

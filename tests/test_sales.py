@@ -9,7 +9,7 @@ from tillframe.operators import sales as ops
 JOBS = ["sales_by_client", "valid_sales_summary", "above_average_sales", "above_product_average",
         "first_purchases", "product_summary", "period_summary", "clients_over_threshold",
         "total_sales_for_client", "sales_rollup", "sales_cube", "sales_grouping_sets",
-        "co_purchase_pair_counts", "client_total_per_row", "client_stats", "neighbour_prices",
+        "co_purchase_pair_counts", "client_product_coverage", "client_total_per_row", "client_stats", "neighbour_prices",
         "purchase_gaps", "purchase_row_number", "purchase_ranks", "number_purchases"]
 
 

@@ -80,6 +80,11 @@ def co_purchase_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.co_purchase_pair_counts(_purchases(spark, data_dir))
 
 
+def client_product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, distinct products bought and not bought."""
+    return ops.client_product_coverage(_purchases(spark, data_dir))
+
+
 def client_total_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its client's total spend."""
     return ops.with_client_totals(_purchases(spark, data_dir))
@@ -188,6 +193,18 @@ FROM purchases a JOIN purchases b
 GROUP BY a.product, a.purchase_date
 """
 
+# Brute force: the full grid of clients and products is built and counted.
+CLIENT_PRODUCT_COVERAGE_SQL = """
+WITH c AS (SELECT DISTINCT client FROM purchases),
+p AS (SELECT DISTINCT product FROM purchases),
+b AS (SELECT DISTINCT client, product, 1 AS bought FROM purchases),
+grid AS (SELECT c.client, coalesce(b.bought, 0) AS bought FROM c CROSS JOIN p
+         LEFT JOIN b ON b.client IS NOT DISTINCT FROM c.client AND b.product IS NOT DISTINCT FROM p.product)
+SELECT client, CAST(sum(bought) AS BIGINT) AS products_bought,
+       CAST(count(*) - sum(bought) AS BIGINT) AS products_not_bought
+FROM grid GROUP BY client
+"""
+
 CLIENT_TOTAL_PER_ROW_SQL = """
 SELECT *, CAST(sum(price) OVER (PARTITION BY client) AS BIGINT) AS client_total FROM purchases
 """

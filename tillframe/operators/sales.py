@@ -158,6 +158,23 @@ def co_purchase_pair_counts(df: DataFrame) -> DataFrame:
             .filter(F.col("pair_count") > 0))
 
 
+def client_product_coverage(df: DataFrame) -> DataFrame:
+    """Per client, how many distinct products they bought and how many they did not.
+
+    Answers what the full client-by-product grid is used for without
+    building it: the grid has clients times products rows, this has one row
+    per client.  NULL clients and products count as values, as in the grid.
+    """
+    pairs = df.select("client", "product").distinct()
+    products = scalar(df.agg(F.count_distinct(F.col("product")).alias("n"),
+                             F.max(F.col("product").isNull().cast("int")).alias("has_null")),
+                      "n", "has_null")
+    all_products = products["n"] + F.coalesce(products["has_null"], F.lit(0))
+    return (pairs.groupBy("client").agg(F.count(F.lit(1)).alias("products_bought"))
+            .select("client", "products_bought",
+                    (all_products - F.col("products_bought")).cast("bigint").alias("products_not_bought")))
+
+
 def with_client_totals(df: DataFrame) -> DataFrame:
     """Every purchase with ``client_total``, the client's sum of prices."""
     totals = df.groupBy("client").agg(F.sum("price").cast("bigint").alias("client_total"))
