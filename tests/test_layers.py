@@ -102,3 +102,13 @@ def test_bad_value_fails_before_the_table_is_touched(spark, tmp_path):
     with pytest.raises(Exception):
         layers.write_silver_sales(bad, path)
     assert [r.client_id for r in spark.read.parquet(path).collect()] == [1]
+
+
+def test_failed_first_write_publishes_no_files(spark, tmp_path):
+    import glob
+    schema = "CustomerId string, PurchaseDate string, Product string, Price string"
+    path = str(tmp_path / "fresh")
+    bad = spark.createDataFrame([("1", "2022-9-1", "TV", "10"), ("x", "2022-9-1", "TV", "10")], schema)
+    with pytest.raises(Exception):
+        layers.write_silver_sales(bad, path)
+    assert glob.glob(path + "/**/*.parquet", recursive=True) == []

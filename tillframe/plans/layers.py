@@ -191,12 +191,13 @@ def state_product_age_sales(sales: DataFrame, gold: DataFrame,
 def write_silver_sales(raw: DataFrame, path: str, strict: bool = True) -> None:
     """Clean raw sales and replace the silver table, partitioned by purchase date.
 
-    In strict mode the cleaning is checked over every row first, so a bad
-    date, id or price fails the run before the stored table is touched.
+    A bad date, id or price fails the run without touching a stored table:
+    a new table is only published when its write succeeds, and an existing
+    one is replaced only after every row was checked.
     """
     silver = silver_sales(raw, strict)
     if strict:
-        writers.checked_write(silver, lambda df: writers.write_partitioned(df, path, "purchase_date"))
+        writers.checked_write(silver, lambda df: writers.write_partitioned(df, path, "purchase_date"), path)
     else:
         writers.write_partitioned(silver, path, "purchase_date")
 
@@ -204,7 +205,7 @@ def write_silver_sales(raw: DataFrame, path: str, strict: bool = True) -> None:
 def write_replacing(df: DataFrame, path: str, strict: bool = True) -> None:
     """Check every row of ``df``, then replace the table at ``path`` with it."""
     if strict:
-        writers.checked_write(df, lambda checked: writers.replace_table(checked, path))
+        writers.checked_write(df, lambda checked: writers.replace_table(checked, path), path)
     else:
         writers.replace_table(df, path)
 

@@ -21,13 +21,30 @@ def validate(df: DataFrame) -> None:
     df.write.format("noop").mode("overwrite").save()
 
 
-def checked_write(df: DataFrame, write) -> None:
-    """Run ``write(df)`` only after every row of ``df`` evaluated without error.
-
-    ``df`` is persisted while it is checked, so the write reuses the checked
-    rows instead of computing them again; lost cached blocks are recomputed
-    from lineage.
+def path_exists(spark, path: str) -> bool:
+    """Whether anything is stored at ``path`` (file contents are not read)."""
+    from tillframe.sources.tables import path_missing
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except Exception as exc:
+        if path_missing(exc):
+            return False
+        raise
+
+
+def checked_write(df: DataFrame, write, path: str | None = None) -> None:
+    """Run ``write(df)`` so that a failing row never costs the stored table.
+
+    A write to a new ``path`` needs no check: Spark's committer publishes
+    files only when the whole job succeeds.  Replacing an existing table
+    removes the old files first, so then every row is evaluated before
+    writing; ``df`` is persisted meanwhile and the write reuses the checked
+    rows (lost cached blocks are recomputed from lineage).
     """
+    if path is not None and not path_exists(df.sparkSession, path):
+        write(df)
+        return
     df.persist()
     try:
         validate(df)
