@@ -93,3 +93,18 @@ def test_export_reload_is_strict_without_ansi(spark, tmp_path):
             export.read_export(spark, str(tmp_path / "bad"), schema).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_json_documents_round_trip_exactly(spark, odd):
+    import json
+    stored = catalogue.load_json_documents(spark, odd)
+    got = {r.event_id: (json.loads(r.j) if r.j is not None else None)
+           for r in stored.select("event_id", F.to_json("doc").alias("j")).collect()}
+    source = spark.read.parquet(odd + "/events.parquet").select("event_id", "props").collect()
+    want = {}
+    for r in source:
+        try:
+            want[r.event_id] = json.loads(r.props) if r.props is not None else None
+        except ValueError:
+            continue  # invalid JSON is set aside, not stored
+    assert got == want
