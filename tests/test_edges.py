@@ -142,3 +142,9 @@ def test_spread_small_only_touches_inputs_with_few_splits(spark):
     assert spread_small(one).rdd.getNumPartitions() == cores
     many = spark.range(100).repartition(cores * 2)
     assert spread_small(many) is many
+
+
+def test_tree_paths_can_be_cut_to_a_length(spark, tmp_path):
+    nodes = spark.createDataFrame([(1, None, "A" * 10), (2, 1, "B" * 10)], "id bigint, parent_id bigint, name string")
+    out = {r.id: r.path for r in hierarchy.hierarchy_paths(spark, nodes, str(tmp_path / "t"), max_path_length=12).collect()}
+    assert out == {1: "A" * 10, 2: "A" * 10 + " >"}
