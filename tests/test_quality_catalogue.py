@@ -108,3 +108,17 @@ def test_json_documents_round_trip_exactly(spark, odd):
         except ValueError:
             continue  # invalid JSON is set aside, not stored
     assert got == want
+
+
+def test_export_round_trip_of_bytes_and_padded_text(spark, tmp_path):
+    # Made-up staff rows: a picture as bytes and a fixed-width name padded with blanks.
+    df = spark.createDataFrame([(1, bytearray(b"\x89PNG\x00\xff"), "English             ", True),
+                                (2, None, None, False)],
+                               "staff_id int, picture binary, name string, active boolean")
+    export.write_export(df, str(tmp_path / "staff"))
+    text = "".join(open(f).read() for f in sorted((tmp_path / "staff").glob("*.csv")))
+    assert "\\x89504e4700ff" in text and ",t" in text
+    back = export.read_export(spark, str(tmp_path / "staff"), df.schema, padded=["name"])
+    rows = {r.staff_id: r for r in back.collect()}
+    assert bytes(rows[1].picture) == b"\x89PNG\x00\xff" and rows[1].name == "English" and rows[1].active is True
+    assert rows[2].picture is None and rows[2].name is None and rows[2].active is False

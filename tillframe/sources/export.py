@@ -3,8 +3,10 @@
 The export writes a header line; NULL as an empty unquoted field and empty
 text as ``""``; fields holding commas, quotes or line breaks quoted with
 doubled quotes; decimals as plain numbers; arrays as ``{a,"b c"}``; and
-timestamps as ``YYYY-MM-DD HH:MM:SS[.ffffff]+00`` in UTC.  Reading it back
-casts every field to the declared type and fails on a value that does not fit.
+timestamps as ``YYYY-MM-DD HH:MM:SS[.ffffff]+00`` in UTC; bytes as ``\\x``
+followed by lower-case hex.  Reading it back casts every field to the
+declared type and fails on a value that does not fit; fixed-width text
+columns, exported blank-padded, can be named to have the padding removed.
 """
 
 from __future__ import annotations
@@ -49,6 +51,8 @@ def to_export_text(df: DataFrame) -> DataFrame:
             c = _timestamp_text(c)
         elif isinstance(f.dataType, T.BooleanType):
             c = F.when(c, F.lit("t")).when(~c, F.lit("f"))
+        elif isinstance(f.dataType, T.BinaryType):
+            c = F.concat(F.lit("\\x"), F.lower(F.hex(c)))
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))
@@ -87,10 +91,14 @@ def _strict_cast(text: Column, value: Column, data_type: T.DataType, name: str)
     return F.when(text.isNull(), F.lit(None).cast(data_type)).otherwise(F.coalesce(cast, failure))
 
 
-def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load export-style CSV with ``schema``'s types, failing on a value that does not fit."""
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text).options(**_READ_CSV).csv(path)
+def read_export(spark: SparkSession, path: str, schema: T.StructType,
+                padded: list[str] | None = None) -> DataFrame:
+    """Load export-style CSV with ``schema``'s types, failing on a value that does not fit.
+
+    ``padded`` names fixed-width text columns whose trailing blanks are padding.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(as_text).options(**_READ_CSV).csv(path)
     cols = []
     for f in schema.fields:
         text = F.col(f.name)
@@ -98,6 +106,15 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
             value = _parse_array(text)
             cols.append(value.cast(f.dataType).alias(f.name))
             continue
+        if isinstance(f.dataType, T.BinaryType):
+            hex_digits = F.regexp_replace(text, r"^\\x", "")
+            value = F.unhex(hex_digits)
+            bad = text.isNotNull() & (~text.startswith("\\x") | value.isNull())
+            cols.append(F.when(bad, F.raise_error(F.concat(F.lit(f"{f.name}: not hex bytes: "), text)))
+                        .otherwise(value).cast("binary").alias(f.name))
+            continue
+        if f.name in (padded or []):
+            text = F.rtrim(text)
         if isinstance(f.dataType, T.TimestampType):
             value = _parse_timestamp(text)
         elif isinstance(f.dataType, T.BooleanType):
