@@ -70,7 +70,8 @@ def test_enrichment_kinds(spark):
 
 @pytest.mark.parametrize("name", ["silver_sales", "silver_customers", "silver_user_profiles",
                                   "gold_user_profiles", "gold_profiles_filled", "raw_to_gold",
-                                  "sales_by_state", "top_state", "state_product_age_sales"])
+                                  "sales_by_state", "top_state", "state_product_age_sales",
+                                  "daily_product_sales", "late_arrivals"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_layer_jobs_match_sql(spark, request, name, folder):
     data = request.getfixturevalue(folder)

@@ -104,6 +104,16 @@ def state_product_age_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.state_product_age_sales(sales, gold, "2022-09-01", "2022-09-30", "2022-12-31")
 
 
+def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily summary of silver sales per purchase date and product."""
+    return layers.daily_product_sales(layers.silver_sales(_read_spread(spark, data_dir, "raw_sales")))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, the sales lines that arrived after their purchase day."""
+    return layers.late_arrivals(_read_spread(spark, data_dir, "raw_sales"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) over the same tables, registered as views; the tests compare.
 
@@ -189,3 +199,18 @@ FROM s JOIN g ON s.client_id = g.client_id
 WHERE s.purchase_date BETWEEN DATE '2022-09-01' AND DATE '2022-09-30'
 GROUP BY ALL
 """
+
+DAILY_PRODUCT_SALES_SQL = f"""
+WITH s AS ({SILVER_SALES_SQL})
+SELECT purchase_date, product_name, count(*) AS sales_count, sum(price) AS revenue,
+       count(DISTINCT client_id) AS buyers
+FROM s GROUP BY purchase_date, product_name
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH s AS (SELECT ds, {_dirty_date_sql('PurchaseDate')} AS d FROM raw_sales)
+SELECT ds, count(*) AS lines,
+       count(*) FILTER (WHERE CAST(ds AS DATE) - d > 0) AS late_lines,
+       CAST(max(CASE WHEN CAST(ds AS DATE) - d > 0 THEN CAST(ds AS DATE) - d END) AS INTEGER) AS max_days_late
+FROM s GROUP BY ds
+"""

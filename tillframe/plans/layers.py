@@ -188,6 +188,34 @@ def state_product_age_sales(sales: DataFrame, gold: DataFrame,
         "state", "product_name", "age", "sales_count")
 
 
+def daily_product_sales(sales: DataFrame) -> DataFrame:
+    """Gold daily summary: per purchase date and product, sales, revenue and distinct buyers.
+
+    Distinct buyers are counted from (date, product, client) groups first, so
+    a client with many lines on one day is a single row before the count.
+    """
+    per_buyer = sales.groupBy("purchase_date", "product_name", "client_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_revenue"))
+    return per_buyer.groupBy("purchase_date", "product_name").agg(
+        F.sum("_n").cast("bigint").alias("sales_count"),
+        F.sum("_revenue").alias("revenue"),
+        F.count("client_id").alias("buyers"))
+
+
+def late_arrivals(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Per landing day, how many lines landed after their purchase day and by how much.
+
+    A line is late when its parsed purchase date lies before the day it
+    landed.  Lines with no readable date count as lines but never as late.
+    """
+    dated = raw.select("ds", parse_dirty_date("PurchaseDate", strict).alias("_d"))
+    lag = F.datediff(F.to_date("ds"), F.col("_d"))
+    return dated.groupBy("ds").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(lag > 0).alias("late_lines"),
+        F.max(F.when(lag > 0, lag)).alias("max_days_late"))
+
+
 def write_silver_sales(raw: DataFrame, path: str, strict: bool = True) -> None:
     """Clean raw sales and replace the silver table, partitioned by purchase date.
 
