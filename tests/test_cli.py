@@ -1,5 +1,5 @@
 from tillframe.__main__ import main
-from tillframe.jobs.catalog import all_jobs
+from tillframe.jobs.registry import all_jobs
 
 
 def test_catalog_lists_documented_jobs():

@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tillframe.jobs.catalog import all_jobs
+from tillframe.jobs.registry import all_jobs
 from tillframe.session import build_session
 
 
