@@ -67,3 +67,21 @@ def test_sql_functions_agree_with_jobs(spark, sf001):
     got = spark.sql(f"SELECT inventory_held_by_customer({held.inventory_id}) AS c, "
                     f"inventory_in_stock({held.inventory_id}) AS s").first()
     assert got.c == held.customer_id and got.s is False
+
+
+def test_feed_data_source_reads_every_page_of_every_day(spark):
+    import json
+
+    from tillframe.sources.feed import records_of
+    from tillframe.sources.feed_source import read_feed
+    # Made-up feed pages for the test.
+    rec = {"client": "a", "purchase_date": "2022-03-01", "product": "p", "price": 1}
+    pages = {"2022-03-01": [[rec, rec], [rec]], "2022-03-03": [[dict(rec, client="b")]]}
+    df = read_feed(spark, "2022-03-01", "2022-03-03", "tests.feed_fixtures:JsonFeed", json.dumps(pages))
+    assert sorted((r.ds, r.page) for r in df.collect()) == [("2022-03-01", 1), ("2022-03-01", 2), ("2022-03-03", 1)]
+    assert df.rdd.getNumPartitions() == 3
+    assert sorted(r.client for r in records_of(df).collect()) == ["a", "a", "a", "b"]
+    broken = read_feed(spark, "2022-03-01", "2022-03-02", "tests.feed_fixtures:JsonFeed",
+                       json.dumps({"2022-03-02": "fail"}))
+    with pytest.raises(Exception):
+        broken.collect()
