@@ -122,3 +122,31 @@ def test_export_round_trip_of_bytes_and_padded_text(spark, tmp_path):
     rows = {r.staff_id: r for r in back.collect()}
     assert bytes(rows[1].picture) == b"\x89PNG\x00\xff" and rows[1].name == "English" and rows[1].active is True
     assert rows[2].picture is None and rows[2].name is None and rows[2].active is False
+
+
+def test_clustered_files_cover_disjoint_client_ranges(spark, sf001):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+    # At test size adaptive execution would merge all ranges into one file.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = layouts.cluster_purchases(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    path = df.inputFiles()[0]
+    folder = os.path.dirname(path.replace("file:", ""))
+    ranges = []
+    for f in glob.glob(os.path.join(folder, "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        col = [i for i in range(meta.num_columns) if meta.schema.column(i).name == "client"][0]
+        stats = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
+        non_null = [s for s in stats if s is not None and s.has_min_max]
+        if non_null:
+            ranges.append((min(s.min for s in non_null), max(s.max for s in non_null)))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(hi <= nxt_lo for (_, hi), (nxt_lo, _) in zip(ranges, ranges[1:]))
+    one = df.filter(F.col("client") == "Maren Olvik").count()
+    assert one == spark.read.parquet(sf001 + "/purchases.parquet").filter(F.col("client") == "Maren Olvik").count()
