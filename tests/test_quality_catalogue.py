@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -29,6 +30,8 @@ def test_read_range_prunes_partitions(spark, sf001):
     df = layouts.read_sales_range(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "part_month" in plan
+    partition_filter = plan.split("PartitionFilters: [")[1].split("], ")[0]
+    assert set(re.findall(r"20[0-9]{2}-[0-9]{2}", partition_filter)) == {"2022-03", "2022-04"}
 
 
 def test_search_is_whole_word_and_skips_stop_words(spark):
