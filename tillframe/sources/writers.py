@@ -1,7 +1,11 @@
 """Writers for stored tables.
 
-All writers go through Spark's file committers, so a failed job leaves no
-half-written output behind, and rerunning a write is safe.
+All writers go through Spark's file committers, so a failed job publishes no
+partial files and rerunning a write is safe.  Replacing an existing table in
+place removes its old files before the new ones are written; where a failure
+must leave the old rows readable, use :func:`checked_write` (rows checked
+first), :func:`overwrite_partitions` (partitions swapped at commit) or
+:func:`publish_table` (a new version switched in the catalog).
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillframe.sources.tables import path_missing
+
 
 def validate(df: DataFrame) -> None:
     """Evaluate every row and column of ``df`` without writing anything.
@@ -23,7 +29,6 @@ def validate(df: DataFrame) -> None:
 
 def path_exists(spark, path: str) -> bool:
     """Whether anything is stored at ``path`` (file contents are not read)."""
-    from tillframe.sources.tables import path_missing
     try:
         spark.read.format("binaryFile").load(path)
         return True
