@@ -50,8 +50,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 def land_day(spark: SparkSession, day: str, fetch: feed.Fetch, raw_root: str) -> None:
     """Fetch one day's pages and replace that day's raw folder with them."""
-    days = spark.createDataFrame([(day,)], "ds string")
-    pages = feed.fetch_pages(spark, days, fetch)
+    pages = feed.fetch_pages(spark, [day], fetch)
     pages.select("body").write.mode("overwrite").text(day_path(raw_root, day))
 
 
@@ -145,7 +144,7 @@ def backfill(spark: SparkSession, start, end, fetch: feed.Fetch, raw_root: str,
     missing = [d for d in _days(start, end) if d not in loaded]
     if missing:
         days = spark.createDataFrame([(d,) for d in missing], "ds string")
-        pages = feed.fetch_pages(spark, days, fetch)
+        pages = feed.fetch_pages(spark, missing, fetch)
         writers.overwrite_partitions(pages.select("body", "ds"), raw_root, "ds", fmt="text",
                                      spread=False)
         counts = read_raw_days(spark, raw_root, missing).groupBy("ds").agg(

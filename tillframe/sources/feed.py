@@ -45,19 +45,22 @@ def fetch_day(fetch: Fetch, day: str, max_pages: int = 100_000) -> Iterator[tupl
     raise FeedError(f"{day}: more than {max_pages} pages")
 
 
-def fetch_pages(spark: SparkSession, days: DataFrame, fetch: Fetch, day_col: str = "ds") -> DataFrame:
-    """``ds, page, body`` for every page of every day in ``days`` (one task per day)."""
+def fetch_pages(spark: SparkSession, days: list[str], fetch: Fetch) -> DataFrame:
+    """``ds, page, body`` for every page of every day in ``days``.
+
+    The day list is a local relation, which Spark spreads one day per slice
+    up to the number of cores, so days are fetched in parallel with no extra
+    job to count or partition them.  A retried task fetches its days again;
+    fetches only read, so that is safe.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for day in batch[day_col]:
+            for day in batch["ds"]:
                 rows = [(day, p, b) for p, b in fetch_day(fetch, day)]
                 yield pd.DataFrame(rows, columns=["ds", "page", "body"])
-    # One partition per day: fetching is bound by the feed's latency, so days
-    # are spread over as many tasks as there are days.  The day list is a date
-    # range, small by nature, so counting it is cheap.
-    day_list = days.select(F.col(day_col).cast("string").alias(day_col)).distinct()
-    spread = day_list.repartitionByRange(max(1, day_list.count()), day_col)
-    return spread.mapInPandas(run, PAGE_SCHEMA)
+
+    day_list = spark.createDataFrame([(d,) for d in days], "ds string")
+    return day_list.mapInPandas(run, PAGE_SCHEMA)
 
 
 def records_of(pages: DataFrame, schema: T.StructType = FEED_RECORD) -> DataFrame:
