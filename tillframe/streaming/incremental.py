@@ -4,7 +4,9 @@ The file source remembers which files it has processed in its checkpoint,
 and the Parquet file sink commits each batch exactly once through its own
 metadata log.  A stopped run resumes after the last committed batch, files
 landed late (for an older day) are still picked up, and a run with nothing
-new adds nothing.
+new adds nothing.  A file rewritten in place is not picked up again, so
+corrections to a day already processed go through a day rerun
+(:func:`tillframe.sources.writers.replace_partitions`).
 """
 
 from __future__ import annotations
