@@ -54,7 +54,7 @@ def test_json_pages_skip_other_files_and_fail_on_bad_records(spark, tmp_path):
 
 
 def test_sql_functions_agree_with_jobs(spark, sf001):
-    tables = {t: read_table(spark, sf001, t) for t in ["purchases", "inventory", "rental"]}
+    tables = {t: read_table(spark, sf001, t) for t in ["purchases", "inventory", "rental", "film", "payment"]}
     register_sql_functions(spark, tables)
     total = spark.sql("SELECT total_sales_for_client('Maren Olvik') AS t").first().t
     assert total == sales_jobs.total_sales_for_client(spark, sf001).first().total_sales
@@ -85,3 +85,13 @@ def test_feed_data_source_reads_every_page_of_every_day(spark):
                        json.dumps({"2022-03-02": "fail"}))
     with pytest.raises(Exception):
         broken.collect()
+
+
+def test_sql_balance_agrees_with_the_job(spark, sf001):
+    tables = {t: read_table(spark, sf001, t) for t in ["purchases", "inventory", "rental", "film", "payment"]}
+    register_sql_functions(spark, tables)
+    balances = rental_jobs.customer_balance(spark, sf001).orderBy("customer_id").limit(5).collect()
+    for row in balances:
+        got = spark.sql(f"SELECT get_customer_balance({row.customer_id}, "
+                        f"TIMESTAMP '2022-07-01 00:00:00 UTC') AS b").first().b
+        assert got == row.balance

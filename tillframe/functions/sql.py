@@ -39,7 +39,24 @@ SQL_FUNCTIONS = {
                 WHERE r.inventory_id = p_inventory_id AND r.return_date IS NULL)""",
 }
 
-REQUIRED_VIEWS = ["purchases", "inventory", "rental"]
+# Calendar day of a timestamp in UTC, whatever the session zone.
+_UTC_DAY = "date_from_unix_date(CAST(floor(unix_seconds({ts}) / 86400) AS INT))"
+
+SQL_FUNCTIONS["get_customer_balance"] = f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION get_customer_balance(p_customer_id BIGINT, p_as_of TIMESTAMP)
+        RETURNS DECIMAL(18,2)
+        RETURN CAST(
+          coalesce((SELECT sum(f.rental_rate + greatest(coalesce(
+                      datediff({_UTC_DAY.format(ts="r.return_date")}, {_UTC_DAY.format(ts="r.rental_date")})
+                      - f.rental_duration, 0), 0))
+                    FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+                    JOIN film f ON f.film_id = i.film_id
+                    WHERE r.customer_id = p_customer_id AND r.rental_date <= p_as_of), 0)
+          - coalesce((SELECT sum(p.amount) FROM payment p
+                      WHERE p.customer_id = p_customer_id AND p.payment_date <= p_as_of), 0)
+          AS DECIMAL(18,2))"""
+
+REQUIRED_VIEWS = ["purchases", "inventory", "rental", "film", "payment"]
 
 
 def register_sql_functions(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
