@@ -95,3 +95,14 @@ def test_sql_balance_agrees_with_the_job(spark, sf001):
         got = spark.sql(f"SELECT get_customer_balance({row.customer_id}, "
                         f"TIMESTAMP '2022-07-01 00:00:00 UTC') AS b").first().b
         assert got == row.balance
+
+
+def test_sql_rewards_report_agrees_with_the_job(spark, sf001):
+    tables = {t: read_table(spark, sf001, t) for t in ["purchases", "inventory", "rental", "film", "payment"]}
+    register_sql_functions(spark, tables)
+    want = sorted(tuple(r) for r in rental_jobs.rewards_report(spark, sf001).collect())
+    got = sorted(tuple(r) for r in spark.sql(
+        "SELECT * FROM rewards_report(7, 20.00, DATE '2022-08-15')").collect())
+    assert got == want
+    with pytest.raises(Exception):
+        spark.sql("SELECT * FROM rewards_report(0, 20.00, DATE '2022-08-15')").collect()

@@ -56,6 +56,21 @@ SQL_FUNCTIONS["get_customer_balance"] = f"""
                       WHERE p.customer_id = p_customer_id AND p.payment_date <= p_as_of), 0)
           AS DECIMAL(18,2))"""
 
+SQL_FUNCTIONS["rewards_report"] = f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION rewards_report(
+            min_count INT, min_amount DECIMAL(18,2), as_of DATE, months_back INT DEFAULT 3)
+        RETURNS TABLE (customer_id BIGINT, payment_count BIGINT, total_amount DECIMAL(18,2))
+        RETURN SELECT p.customer_id, count(*), CAST(sum(p.amount) AS DECIMAL(18,2))
+               FROM payment p
+               WHERE CASE WHEN min_count <= 0 OR min_amount <= 0
+                          THEN raise_error('min_count and min_amount must be greater than zero')
+                          ELSE true END
+                 AND {_UTC_DAY.format(ts="p.payment_date")}
+                     BETWEEN trunc(add_months(as_of, -months_back), 'MM')
+                         AND last_day(add_months(as_of, -months_back))
+               GROUP BY p.customer_id
+               HAVING count(*) > min_count AND sum(p.amount) > min_amount"""
+
 REQUIRED_VIEWS = ["purchases", "inventory", "rental", "film", "payment"]
 
 
