@@ -34,6 +34,7 @@ def python_price(text):
     return float(kept)
 
 
+# Generated, made-up dirty text: date and price shapes, broken variants and noise.
 digits = st.integers(min_value=0, max_value=99).map(str)
 month_names = st.sampled_from(MONTHS + ["foo", "SEPT", "Ja"]).flatmap(
     lambda m: st.sampled_from([m, m.upper(), m.capitalize()]))

@@ -19,6 +19,7 @@ SKEW_CONF = {
 
 @pytest.fixture
 def skewed(spark):
+    # Made-up purchases: one client holds a third of the rows.
     rows = [("hot", dt.date(2022, 1, 1 + i % 28), f"p{i % 5}", i % 100) for i in range(60000)]
     rows += [(f"c{i}", dt.date(2022, 2, 1 + i % 28), "q", i % 50) for i in range(120000)]
     df = spark.createDataFrame(rows, "client string, purchase_date date, product string, price int")

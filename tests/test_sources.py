@@ -19,6 +19,7 @@ def _write_csv(path, header, rows):
 
 
 def test_read_landed_keeps_file_lineage(spark, tmp_path):
+    # Made-up landed sales files, with a quoted comma, an empty price and an empty line.
     root = tmp_path / "raw"
     _write_csv(str(root / "2022-08-01" / "a.csv"), "CustomerId,PurchaseDate,Product,Price", ["1,2022-8-1,TV,10$"])
     _write_csv(str(root / "2022-08-02" / "b.csv"), "CustomerId,PurchaseDate,Product,Price", ['2,2022-8-2,"Phone, big",""', "3,,,"])
@@ -29,6 +30,7 @@ def test_read_landed_keeps_file_lineage(spark, tmp_path):
 
 
 def test_newest_snapshot_is_chosen_by_date(spark, tmp_path):
+    # Made-up customer dumps; one folder name is not a date.
     root = tmp_path / "customers"
     header = "Id,FirstName,LastName,Email,RegistrationDate,State"
     for d, n in [("2022-08-9", 1), ("2022-08-10", 2), ("notes", 3)]:
@@ -39,6 +41,7 @@ def test_newest_snapshot_is_chosen_by_date(spark, tmp_path):
 
 
 def test_json_pages_skip_other_files_and_fail_on_bad_records(spark, tmp_path):
+    # Made-up page files, including deliberately broken records.
     src = tmp_path / "pages"
     os.makedirs(src)
     (src / "sales_2022-01-01_1.json").write_text('[\n    {"client": "a", "purchase_date": "2022-01-01", "product": "p", "price": 3}\n]')
