@@ -49,3 +49,11 @@ def test_ranks_window_runs_over_per_day_counts(spark, sf001):
     tree = sales.purchase_ranks(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     below = [op for op in _operators_below(tree, "Window ") if op not in ("Project", "Filter")]
     assert below[0] == "Aggregate"
+
+
+def test_no_job_plans_a_cross_product_or_python(spark, sf001):
+    from tillframe.jobs.registry import all_jobs
+    for name, job in sorted(all_jobs().items()):
+        plan = plan_of(job(spark, sf001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, f"{name} plans {bad}"
