@@ -70,3 +70,16 @@ def test_prices_match_plain_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(clean_price("t", strict=False).alias("v")).collect()]
     assert got == [python_price(t) for t in texts]
+
+
+names = st.lists(st.text(alphabet="abcXYZ-'é", min_size=0, max_size=6), min_size=2, max_size=4).map(" ".join)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(names, min_size=50, max_size=200))
+def test_name_split_matches_plain_python(spark, texts):
+    from tillframe.functions.cleaning import split_full_name
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    first, last = split_full_name("t")
+    got = [(r.f, r.l) for r in df.select(first.alias("f"), last.alias("l")).collect()]
+    assert got == [tuple(t.split(" ")[:2]) for t in texts]
