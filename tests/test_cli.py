@@ -13,3 +13,10 @@ def test_run_writes_the_result(spark, sf001, tmp_path, capsys):
     assert main(["run", "films_per_category", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["run", "no_such_job", sf001]) == 2
+
+
+def test_list_prints_every_job_once(capsys):
+    assert main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(all_jobs())
+    assert any(line.startswith("sales_by_state ") for line in lines)
