@@ -8,7 +8,7 @@ is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,12 +86,16 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each data[start:end], equal for equal bytes wherever they stand."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function giving a 64-bit hash of each data[start:end], equal for equal bytes wherever they stand."""
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+    return hashes
 
 
 def words(texts: Texts) -> Words:
@@ -109,7 +113,7 @@ def words(texts: Texts) -> Words:
     last = inside
     last[:-1] &= ~inside[1:] | begins[1:]
     ends = np.flatnonzero(last) + 1
-    return Words(span_hashes(lower(data), starts, ends), np.searchsorted(starts, offsets), starts, ends)
+    return Words(span_hasher(lower(data))(starts, ends), np.searchsorted(starts, offsets), starts, ends)
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
