@@ -51,3 +51,18 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of equal values."""
     edges = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]) if len(keys) else np.zeros(1, np.int64)
     return edges[:-1], edges[1:]
+
+
+def meet_in_blocks(rows: DataFrame, key: list[str], member: str, block_rows: int) -> DataFrame:
+    """Add ``part, low, high``, by which the members of each key meet in blocks of bounded size.
+
+    A key with more rows is dealt into parts by a hash of ``member``, and each two parts, as well as
+    each part with itself, form the block ``low, high``.  Rows come back once for each of their blocks.
+    """
+    full = (rows.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("parts"))
+            .where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    return (rows.join(full, key, "left").withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+            .drop("parts", "other"))

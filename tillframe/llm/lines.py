@@ -132,15 +132,18 @@ def _verify(edits: int):
     return run
 
 
-def _near_lines(docs: DataFrame, first: DataFrame, edits: int, min_bytes: int) -> DataFrame:
-    """Pairs ``a, b`` of different lines within ``edits`` edits; ``first`` tells where each line stands."""
+def _near_lines(docs: DataFrame, texts: DataFrame, first: DataFrame, edits: int, min_bytes: int) -> DataFrame:
+    """Pairs ``a, b`` of different lines within ``edits`` edits.
+
+    ``texts`` has the rows of ``docs`` by document; ``first`` tells where each line stands first.
+    """
     cells = cell_count(docs, "text")
     packed = docs.select("text").mapInArrow(_records(edits, min_bytes, cells), SCHEMA)
     pairs = per_cell(packed, 2, _candidates(edits), "a long, b long").distinct().checkpoint()
     sides = pairs.withColumn("id", F.explode(F.array("a", "b")))
     wanted = (first.join(sides.select("id").distinct(), "id").select("at.doc", F.struct("at.line", "id").alias("line"))
               .groupBy("doc").agg(F.collect_list("line").alias("wanted")))
-    lines = (docs.join(wanted, "doc").withColumn("lines", F.split("text", "\n", -1))
+    lines = (texts.join(wanted, "doc").withColumn("lines", F.split("text", "\n", -1))
              .select(F.explode(F.transform("wanted", lambda w: F.struct(
                  w["id"].alias("id"), F.get("lines", w["line"]).alias("line")))).alias("l")).select("l.*"))
     both = sides.join(lines, "id").groupBy("a", "b").agg(
@@ -168,7 +171,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = lines.groupBy("id", "full").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("n"))
     # Both uses of the texts by document share one shuffle.
     texts = docs.repartition("doc")
-    near = _near_lines(texts, first, edits, min_bytes)
+    near = _near_lines(docs, texts, first, edits, min_bytes)
     earlier = (near.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")),
                                              F.struct(F.col("b").alias("id"), F.col("a").alias("other")))).alias("l"))
                .select("l.*").join(first.select(F.col("id").alias("other"), "at"), "other")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillframe.llm.cells import meet_in_blocks
 from tillframe.llm.components import connected_components, local_roots
 from tillframe.sources.tables import read_table
 from tillframe.storage import checkpoint_root
@@ -142,12 +143,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         "id long, label string, copies long, packed binary, hash_table int, bucket long")
     hashed = hashed.withColumn("size", F.length("packed"))
     key = ["hash_table", "bucket", "label", "size"]
-    full = hashed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias("parts"))
-    # A bucket over the block size is split, and each two of its parts meet in one block.
-    split = (hashed.join(full.where("parts > 1"), key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other")))
+    split = meet_in_blocks(hashed, key, "id", BLOCK_ROWS)
     cells = max(1, n * tables // CELL_ROWS)
     links = (split.withColumn("cell", F.pmod(F.xxhash64(*key, "low", "high"), F.lit(cells)))
              .groupBy("cell").applyInArrow(_compare(threshold, bits, tables), "a long, b long, n long").checkpoint())
