@@ -2,6 +2,8 @@
 
 Two sets that overlap enough have one of their first n-grams in common, in
 any fixed order of all n-grams, so an index of these finds every similar pair.
+N-grams known to be common come last in that order, which keeps boilerplate
+out of the index.
 The index lists are ordered by set size and skipped where sizes lie too far
 apart.  Sets that meet are compared in memory: overlaps with one set are
 counted in full, and those of a set much like it are derived from them by the
@@ -25,13 +27,16 @@ from tillframe.storage import checkpoint_root
 
 BLOCK_SETS = 1000  # sets compared with each other in memory at a time
 CELL_SETS = 2000  # sets that one task call handles
+COMMON_SHARE = 1000  # an n-gram is common if one in so many documents has it
+_SEEN_TOGETHER = 3  # documents of a batch that must share an n-gram for it to be counted there
 
 
 def _sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
     """The distinct word n-grams of each text, in ascending order."""
     grams, bounds = shingles(words(texts), size)
-    for a, b in zip(bounds[:-1], bounds[1:]):
-        yield np.unique(grams[a:b])
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        own = np.sort(grams[a:b])
+        yield own[np.concatenate([[True], own[1:] != own[:-1]])] if b > a else own
 
 
 def _set_id(grams: np.ndarray) -> int:
@@ -40,26 +45,43 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _describe(size: int):
+    """A row for each document, and for each n-gram that some of a batch share one without document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc", "n", "id", "check"]
         for batch in batches:
+            all_sets = [np.zeros(0, np.uint64)]
             for texts in slices(batch.column("text")):
-                rows = [(len(s), np.uint64(_set_id(s)).astype(np.int64), int(np.bitwise_xor.reduce(s).astype(np.int64)))
-                        for s in _sets(texts, size)]
-                n, ids, checks = (pa.array(list(c), pa.int64()) for c in zip(*rows))
-                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(texts.first, len(rows)), n, ids, checks],
-                                                 ["doc", "n", "id", "check"])
+                sets = [*_sets(texts, size)]
+                columns = [[len(s) for s in sets], [_set_id(s) for s in sets],
+                           [int(np.bitwise_xor.reduce(s)) for s in sets]]
+                n, ids, checks = (pa.array(np.array(c, np.uint64).view(np.int64)) for c in columns)
+                yield pa.RecordBatch.from_arrays([batch.column("doc").slice(texts.first, len(sets)), n, ids, checks],
+                                                 names)
+                all_sets += sets
+            grams = np.sort(np.concatenate(all_sets))
+            starts, ends = runs(grams)
+            often = ends - starts >= _SEEN_TOGETHER
+            kinds, n = pa.array(grams[starts[often]].view(np.int64)), pa.array((ends - starts)[often])
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), n, kinds, kinds], names)
     return run
 
 
-def _index(size: int, percent: int, cells: int):
+def _index(size: int, percent: int, cells: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low = np.uint64((1 << 20) - 1)
+        maybe = np.zeros(1 << 20, bool)
+        maybe[common & low] = True
         for batch in batches:
             for texts in slices(batch.column("text")):
                 first, ids, n = [np.zeros(0, np.uint64)], [], []
                 for s in _sets(texts, size):
-                    # A similar set lacks fewer of these than there are, so it has one of them.
-                    first.append(s[:len(s) - -(-percent * len(s) // 100) + 1] if len(s) else s)
-                    ids.append(_set_id(s)), n.append(len(s))
+                    if len(s):
+                        late = maybe[s & low]
+                        asked = s[late]
+                        late[late] = common[np.minimum(np.searchsorted(common, asked), len(common) - 1)] == asked
+                        # A similar set lacks fewer of these than there are, so it has one of them.
+                        first.append(np.concatenate([s[~late], s[late]])[:len(s) - -(-percent * len(s) // 100) + 1])
+                        ids.append(_set_id(s)), n.append(len(s))
                 times = [len(f) for f in first[1:]]
                 yield pack([np.concatenate(first), np.repeat(np.array(ids, np.uint64), times),
                             np.repeat(np.array(n, np.uint64), times)], cells)
@@ -159,10 +181,16 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    described = docs.mapInArrow(_describe(size), "doc long, n long, id long, check long").checkpoint()
+    rows = docs.mapInArrow(_describe(size), "doc long, n long, id long, check long").checkpoint()
+    described = rows.where("doc IS NOT NULL")
+    documents = described.count()
+    # At most COMMON_SHARE times the mean size of a set.
+    common = (rows.where("doc IS NULL").groupBy("id").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= max(10, documents // COMMON_SHARE)).select("id").toArrow())
+    common = np.sort(common["id"].to_numpy().view(np.uint64))
     # Documents with equal sets go through the join once.
     classes = described.where("n > 0").groupBy("id", "check").agg(F.min("doc").alias("doc"))
-    packed = docs.select("text").mapInArrow(_index(size, percent, cell_count(docs, "text")), SCHEMA)
+    packed = docs.select("text").mapInArrow(_index(size, percent, cell_count(docs, "text"), common), SCHEMA)
     met = per_cell(packed, 3, _meetings(percent), "hub long, id long").distinct()
     hubs = (met.join(classes.select("id", "doc"), "id").groupBy("doc").agg(F.collect_set("hub").alias("hubs"))
             .withColumnRenamed("doc", "id"))
@@ -170,7 +198,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .mapInArrow(_spell(size), "id long, hubs array<long>, grams binary")
             .select("id", F.explode("hubs").alias("hub"), "grams"))
     blocks = meet_in_blocks(sets, ["hub"], "id", BLOCK_SETS)
-    cells = described.count() // CELL_SETS + 1
+    cells = documents // CELL_SETS + 1
     links = (blocks.withColumn("cell", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(cells)))
              .groupBy("cell").applyInArrow(_link(percent), "a long, b long"))
     groups = classes.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left").select(
