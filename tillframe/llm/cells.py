@@ -26,7 +26,7 @@ def cell_count(docs: DataFrame, text_col: str) -> int:
 
 
 def pack(columns: list[np.ndarray], cells: int) -> pa.RecordBatch:
-    """Records given as 64-bit columns, of which the first is the key; repeated records are dropped."""
+    """Records given as 64-bit columns, of which the first is the key."""
     records = np.stack([c.astype(np.uint64, copy=False) for c in columns], axis=1)
     where = (records[:, 0] >> np.uint64(20)) % np.uint64(cells)
     order = np.argsort(where, kind="stable")
