@@ -145,8 +145,8 @@ def _spell(size: int):
             for texts in slices(batch.column("text")):
                 packed = pa.array([s.tobytes() for s in _sets(texts, size)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(texts.first, len(packed)) for c in ("id", "hubs")), packed],
-                    ["id", "hubs", "grams"])
+                    [*(batch.column(c).slice(texts.first, len(packed)) for c in ("id", "blocks")), packed],
+                    ["id", "blocks", "grams"])
     return run
 
 
@@ -191,15 +191,15 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Documents with equal sets go through the join once.
     classes = described.where("n > 0").groupBy("id", "check").agg(F.min("doc").alias("doc"))
     packed = docs.select("text").mapInArrow(_index(size, percent, cell_count(docs, "text"), common), SCHEMA)
-    met = per_cell(packed, 3, _meetings(percent), "hub long, id long").distinct()
-    hubs = (met.join(classes.select("id", "doc"), "id").groupBy("doc").agg(F.collect_set("hub").alias("hubs"))
-            .withColumnRenamed("doc", "id"))
-    sets = (docs.withColumnRenamed("doc", "id").join(hubs, "id").select("id", "hubs", "text")
-            .mapInArrow(_spell(size), "id long, hubs array<long>, grams binary")
-            .select("id", F.explode("hubs").alias("hub"), "grams"))
-    blocks = meet_in_blocks(sets, ["hub"], "id", BLOCK_SETS)
+    met = per_cell(packed, 3, _meetings(percent), "hub long, id long").distinct().checkpoint()
+    members = met.join(classes.select("id", "doc"), "id").select("hub", "doc")
+    blocks = (meet_in_blocks(members, ["hub"], "doc", BLOCK_SETS).groupBy(F.col("doc").alias("id"))
+              .agg(F.collect_list(F.struct("hub", "low", "high")).alias("blocks")))
+    sets = (docs.withColumnRenamed("doc", "id").join(blocks, "id").select("id", "blocks", "text")
+            .mapInArrow(_spell(size), "id long, blocks array<struct<hub:long,low:int,high:int>>, grams binary")
+            .select("id", F.explode("blocks").alias("block"), "grams").select("id", "block.*", "grams"))
     cells = documents // CELL_SETS + 1
-    links = (blocks.withColumn("cell", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(cells)))
+    links = (sets.withColumn("cell", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(cells)))
              .groupBy("cell").applyInArrow(_link(percent), "a long, b long"))
     groups = classes.join(connected_components(links).withColumnRenamed("node", "doc"), "doc", "left").select(
         "id", "check", F.coalesce("component_id", "doc").alias("component_id"))
