@@ -233,7 +233,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"),
                        F.coalesce(learns, F.lit(False)).alias("learned"))
     tree, tokens_by_kind = fit_suffix_tree(rows.where("learned"))
-    cells = cell_count(rows, "text") // 2 + 1
+    cells = cell_count(rows, "text")
     sent = rows.mapInArrow(_send(cells), "cell int, slice long, " + ", ".join(f"{c} binary" for c in _SENT))
     weighed = sent.groupBy("cell").applyInArrow(
         _weigh(tree, tokens_by_kind), "slice long, docs binary, sums binary, tokens long, kinds long").checkpoint()
