@@ -27,8 +27,8 @@ from tillframe.storage import checkpoint_root
 
 BLOCK_SETS = 1000  # sets compared with each other in memory at a time
 CELL_SETS = 2000  # sets that one task call handles
-COMMON_SHARE = 1000  # an n-gram is common if one in so many documents has it
-_SEEN_TOGETHER = 3  # documents of a batch that must share an n-gram for it to be counted there
+COMMON_SHARE = 10_000  # an n-gram is common if one in so many documents has it
+_SEEN_TOGETHER = 2  # documents of a batch that must share an n-gram for it to be counted there
 
 
 def _sets(texts: Texts, size: int) -> Iterator[np.ndarray]:
