@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillframe.operators import rental as rental_ops
 from tillframe import schemas
 from tillframe.operators import hierarchy, maintenance, rental
 from tillframe.operators.sequence import number_rows
@@ -135,16 +136,40 @@ def test_conform_rounds_before_integer_casts(spark):
     assert [r.price for r in maintenance.conform(batch, schema).orderBy("client").collect()] == [100, 99]
 
 
-def test_spread_small_only_touches_inputs_with_few_splits(spark):
-    from tillframe.operators.parallel import spread_small
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert spread_small(many) is many
+def test_deep_tree_keeps_whole_paths_and_visits_an_id_once(spark, tmp_path):
+    nodes = spark.createDataFrame([(1, None, "A" * 300), (2, 1, "B" * 300), (3, 2, "C"), (1, 3, "again")],
+                                  "id bigint, parent_id bigint, name string")
+    out = {r.id: r.path for r in hierarchy.hierarchy_paths(spark, nodes, str(tmp_path / "t")).collect()}
+    assert out == {1: "A" * 300, 2: "A" * 300 + " > " + "B" * 300, 3: "A" * 300 + " > " + "B" * 300 + " > C"}
 
 
-def test_tree_paths_can_be_cut_to_a_length(spark, tmp_path):
-    nodes = spark.createDataFrame([(1, None, "A" * 10), (2, 1, "B" * 10)], "id bigint, parent_id bigint, name string")
-    out = {r.id: r.path for r in hierarchy.hierarchy_paths(spark, nodes, str(tmp_path / "t"), max_path_length=12).collect()}
-    assert out == {1: "A" * 10, 2: "A" * 10 + " >"}
+def test_feed_pages_until_not_found():
+    from tillframe.sources.feed import fetch_day
+    pages = [p for p, _ in fetch_day(lambda day, page: (200, "[]") if page <= 100_001 else (404, ""), "2022-01-01")]
+    assert len(pages) == 100_001
+
+
+def test_search_words_are_split_before_they_are_lowered(spark):
+    from tillframe.functions.text import words
+    row = spark.createDataFrame([("\u0130zmir Bay",)], "t string").select(words(F.col("t")).alias("w")).first()
+    assert len(row.w) == 2 and row.w[0].endswith("zmir")
+
+
+def test_categories_of_one_name_stay_apart(spark):
+    make = spark.createDataFrame
+    info = rental_ops.actor_info(
+        make([(1, "A", "B")], "actor_id long, first_name string, last_name string"),
+        make([(1, 1), (1, 2)], "actor_id long, film_id long"), make([(1, 1), (2, 2)], "film_id long, category_id long"),
+        make([(1, "X"), (2, "X")], "category_id long, name string"), make([(1, "T1"), (2, "T2")], "film_id long, title string"))
+    assert info.first().film_info == "X: T1, X: T2"
+
+
+def test_export_keeps_times_in_a_clock_change(spark):
+    from tillframe.sources.export import to_export_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT TIMESTAMP '2022-03-13 02:30:00 UTC' AS t UNION ALL SELECT TIMESTAMP '2022-03-13 02:30:00.25 UTC'")
+        assert {r.t for r in to_export_text(times).collect()} == {"2022-03-13 02:30:00+00", "2022-03-13 02:30:00.25+00"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

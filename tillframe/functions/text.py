@@ -21,7 +21,7 @@ def capitalize(c: Column) -> Column:
 
 def words(c: Column) -> Column:
     """Lower-cased words of a text column; NULL text gives an empty array."""
-    return F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(WORD_PATTERN), 0),
+    return F.coalesce(F.transform(F.regexp_extract_all(c, F.lit(WORD_PATTERN), 0), F.lower),
                       F.array().cast("array<string>"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe import schemas
-from tillframe.operators.parallel import spread_small
 from tillframe.plans import layers
 from tillframe.sources.tables import read_table
 from tillframe.storage import new_run_dir
@@ -16,15 +15,10 @@ QUESTION = dict(product="TV", first_day="2022-09-01", last_day="2022-09-11",
                 min_age=20, max_age=30, as_of="2022-12-31")
 
 
-def _read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A bronze table as read, spread over the cores when it arrives in few splits."""
-    return spread_small(read_table(spark, data_dir, name))
-
-
 def _silver_inputs(spark: SparkSession, data_dir: str):
-    return (_read_spread(spark, data_dir, "raw_sales"),
-            _read_spread(spark, data_dir, "customer_dumps"),
-            _read_spread(spark, data_dir, "user_profiles"))
+    return (read_table(spark, data_dir, "raw_sales"),
+            read_table(spark, data_dir, "customer_dumps"),
+            read_table(spark, data_dir, "user_profiles"))
 
 
 def _read_silver_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -35,21 +29,21 @@ def _read_silver_sales(spark: SparkSession, path: str) -> DataFrame:
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every raw sales line into typed silver sales, stored by purchase date."""
     path = new_run_dir(spark, "silver_sales")
-    layers.write_silver_sales(_read_spread(spark, data_dir, "raw_sales"), path)
+    layers.write_silver_sales(read_table(spark, data_dir, "raw_sales"), path)
     return _read_silver_sales(spark, path)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the newest cumulative customer dump and store it as silver customers."""
     path = new_run_dir(spark, "silver_customers")
-    layers.write_replacing(layers.silver_customers(_read_spread(spark, data_dir, "customer_dumps")), path)
+    layers.write_replacing(layers.silver_customers(read_table(spark, data_dir, "customer_dumps")), path)
     return spark.read.parquet(path)
 
 
 def silver_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split profile names and store the profiles as silver."""
     path = new_run_dir(spark, "silver_user_profiles")
-    layers.write_replacing(layers.silver_user_profiles(_read_spread(spark, data_dir, "user_profiles")), path)
+    layers.write_replacing(layers.silver_user_profiles(read_table(spark, data_dir, "user_profiles")), path)
     return spark.read.parquet(path)
 
 
@@ -106,12 +100,12 @@ def state_product_age_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold daily summary of silver sales per purchase date and product."""
-    return layers.daily_product_sales(layers.silver_sales(_read_spread(spark, data_dir, "raw_sales")))
+    return layers.daily_product_sales(layers.silver_sales(read_table(spark, data_dir, "raw_sales")))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the sales lines that arrived after their purchase day."""
-    return layers.late_arrivals(_read_spread(spark, data_dir, "raw_sales"))
+    return layers.late_arrivals(read_table(spark, data_dir, "raw_sales"))
 
 
 # ---------------------------------------------------------------------------

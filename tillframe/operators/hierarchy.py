@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 
 def hierarchy_paths(spark: SparkSession, nodes: DataFrame, work_dir: str, id_col: str = "id",
-                    parent_col: str = "parent_id", name_col: str = "name", sep: str = " > ",
-                    max_depth: int = 1000, max_path_length: int | None = None) -> DataFrame:
+                    parent_col: str = "parent_id", name_col: str = "name", sep: str = " > ") -> DataFrame:
     """``id, name, depth, path`` of every node reachable from a root (NULL parent).
 
     The tree is walked one level at a time: each level joins the previous
@@ -16,8 +15,7 @@ def hierarchy_paths(spark: SparkSession, nodes: DataFrame, work_dir: str, id_col
     query.  Every level is written to ``work_dir`` before the next starts, which
     cuts the lineage and lets a lost executor recompute one level only.
     Orphans and cycles are never reached from a root, so they do not appear.
-    ``max_path_length`` cuts every path to that many characters, for targets
-    that store paths in a bounded text column; by default paths are whole.
+    An id that repeats further down was visited before and is not followed again.
     """
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent_id"),
                          F.col(name_col).alias("name"))
@@ -30,14 +28,10 @@ def hierarchy_paths(spark: SparkSession, nodes: DataFrame, work_dir: str, id_col
         stored = spark.read.parquet(f"{root}/depth={depth}")
         if stored.limit(1).count() == 0:
             break
-        if depth >= max_depth:
-            raise RuntimeError(f"tree deeper than {max_depth} levels")
         depth += 1
         parents = stored.select(F.col("id").alias("parent_id"), F.col("path").alias("_parent_path"))
-        level = (edges.join(parents, "parent_id")
+        visited = spark.read.parquet(root).select("id")
+        level = (edges.join(parents, "parent_id").join(visited, "id", "left_anti")
                  .select("id", "name", F.lit(depth).alias("depth"),
                          F.concat(F.col("_parent_path"), F.lit(sep), F.col("name")).alias("path")))
-    out = spark.read.parquet(root).select("id", "name", F.col("depth").cast("int"), "path")
-    if max_path_length is not None:
-        out = out.withColumn("path", F.substring("path", 1, max_path_length))
-    return out
+    return spark.read.parquet(root).select("id", "name", F.col("depth").cast("int"), "path")

@@ -174,10 +174,10 @@ def actor_info(actor, film_actor, film_category, category, film) -> DataFrame:
               .join(film.select("film_id", "title"), "film_id")
               .join(film_category.select("film_id", "category_id"), "film_id")
               .join(category.select("category_id", "name"), "category_id"))
-    entries = (titled.groupBy("actor_id", "name")
+    entries = (titled.groupBy("actor_id", "category_id", "name")
                .agg(F.concat(F.col("name"), F.lit(": "), _sorted_join(F.col("title"))).alias("entry")))
     info = entries.groupBy("actor_id").agg(
-        F.array_join(F.array_sort(F.collect_set("entry")), ", ").alias("film_info"))
+        _sorted_join(F.col("entry")).alias("film_info"))
     return (actor.select("actor_id", "first_name", "last_name")
             .join(info, "actor_id", "left"))
 

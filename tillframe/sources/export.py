@@ -33,11 +33,10 @@ def _array_text(c: Column) -> Column:
 
 
 def _timestamp_text(c: Column) -> Column:
-    wall = F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-    micros = F.pmod(F.unix_micros(c), F.lit(1_000_000))
-    frac = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
-    return F.concat(wall, F.when(micros != 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-                    F.lit("+00"))
+    # Counted from a zoneless epoch: a session zone with clock changes has no say.
+    seconds = (F.unix_micros(c).cast("decimal(24,0)") / 1_000_000).cast("decimal(18,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.concat(wall.cast("string"), F.lit("+00"))
 
 
 def to_export_text(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ them (``from_json``), not Python.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Callable, Iterator
 
@@ -29,9 +30,9 @@ class FeedError(RuntimeError):
     """A page answered something other than a JSON array or 'not found'."""
 
 
-def fetch_day(fetch: Fetch, day: str, max_pages: int = 100_000) -> Iterator[tuple[int, str]]:
+def fetch_day(fetch: Fetch, day: str) -> Iterator[tuple[int, str]]:
     """Pages 1, 2, ... of one day until 'not found'; any other failure raises."""
-    for page in range(1, max_pages + 1):
+    for page in itertools.count(1):
         status, body = fetch(day, page)
         if status == NOT_FOUND:
             return
@@ -42,7 +43,6 @@ def fetch_day(fetch: Fetch, day: str, max_pages: int = 100_000) -> Iterator[tupl
             raise FeedError(f"{day} page {page}: body is not a JSON array")
         # One line per page: the array re-serialized without indentation.
         yield page, json.dumps(records, ensure_ascii=False, separators=(",", ":"))
-    raise FeedError(f"{day}: more than {max_pages} pages")
 
 
 def fetch_pages(spark: SparkSession, days: list[str], fetch: Fetch) -> DataFrame:
@@ -56,8 +56,8 @@ def fetch_pages(spark: SparkSession, days: list[str], fetch: Fetch) -> DataFrame
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for day in batch["ds"]:
-                rows = [(day, p, b) for p, b in fetch_day(fetch, day)]
-                yield pd.DataFrame(rows, columns=["ds", "page", "body"])
+                for page, body in fetch_day(fetch, day):
+                    yield pd.DataFrame([(day, page, body)], columns=["ds", "page", "body"])
 
     day_list = spark.createDataFrame([(d,) for d in days], "ds string")
     return day_list.mapInPandas(run, PAGE_SCHEMA)

@@ -6,7 +6,6 @@ Options:
 * ``fetcher`` - ``package.module:name`` of the fetch callable (or of a class
   whose instances are callables), importable on the executors;
 * ``fetcher_arg`` - optional text passed to that class when it is built;
-* ``max_pages`` - safety limit of pages per day.
 
 Each day is one input partition, so days are fetched in parallel, page after
 page within a day, on the executors.  Rows are ``ds, page, body`` with the
@@ -50,14 +49,13 @@ class PagedFeedReader(DataSourceReader):
         self.days = _days(options["start"], options["end"])
         self.fetcher = options["fetcher"]
         self.fetcher_arg = options.get("fetcher_arg")
-        self.max_pages = int(options.get("max_pages", 100_000))
 
     def partitions(self):
         return [DayPartition(d) for d in self.days]
 
     def read(self, partition: DayPartition):
         fetch = resolve_fetcher(self.fetcher, self.fetcher_arg)
-        for page, body in fetch_day(fetch, partition.day, self.max_pages):
+        for page, body in fetch_day(fetch, partition.day):
             yield partition.day, page, body
 
 
