@@ -161,11 +161,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     the same document.  Lines under ``min_bytes`` bytes always stay: short
     ones repeat by chance.  Lines end at ``\\n``.  A text that loses all its
     lines becomes empty, a null text stays null with no lines.  Ids are
-    unique; other columns are ignored.
+    unique; rows without one are left out, and other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc IS NOT NULL")
     lines = docs.mapInArrow(_occurrences(min_bytes), f"id long, full long, doc {kind}, line int").checkpoint()
     place = F.struct("doc", "line")
     first = lines.groupBy("id", "full").agg(F.min(place).alias("at"), F.count(F.lit(1)).alias("n"))
