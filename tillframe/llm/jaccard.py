@@ -1,7 +1,8 @@
 """Grouping documents that share most of their word n-grams, exactly.
 
 Two sets that overlap enough have one of their first n-grams in common, in
-any fixed order of all n-grams, so an index of these finds every similar pair.
+any fixed order of all n-grams, so an index of these finds every similar pair.  A document with too
+many n-grams that no other has cannot be similar to any, and is not indexed.
 N-grams known to be common come last in that order, which keeps boilerplate
 out of the index.
 The index lists are ordered by set size and skipped where sizes lie too far
@@ -66,6 +67,53 @@ def _describe(size: int):
     return run
 
 
+def _offer(size: int, cells: int, common: np.ndarray):
+    """For each cell, the n-grams that sets have there, but for common ones; every other n-gram is left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                # Which n-grams take part depends on their value alone, so that all sets offer the same ones.
+                sets = {_set_id(s): s[:np.searchsorted(s, np.uint64(1 << 63))] for s in _sets(texts, size) if len(s)}
+                if not sets:
+                    continue
+                ids, grams = np.array([*sets], np.uint64), np.concatenate([*sets.values()])
+                owner = np.repeat(np.arange(len(ids)), [*map(len, sets.values())])
+                rare = ~_among(grams, common)
+                grams, owner = grams[rare], owner[rare]
+                cell = (grams >> np.uint64(32)) % np.uint64(cells)
+                order = np.argsort(cell, kind="stable")
+                grams, owner, cell = grams[order].astype(np.uint32), owner[order], cell[order]
+                starts, ends = runs(cell)
+                columns = [[], [], []]
+                for a, b in zip(starts, ends):
+                    own, n = np.unique(owner[a:b], return_counts=True)
+                    for column, values in zip(columns, (ids[own], n.astype(np.uint32), grams[a:b])):
+                        column.append(values.tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell[starts].astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)],
+                    ["cell", "ids", "n", "grams"])
+    return run
+
+
+def _count_lone(cell: pa.Table) -> pa.Table:
+    """How many n-grams of this cell each set shares with no other set, at least."""
+    ids, n, grams = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in cell[c]])
+                     for c, kind in (("ids", np.uint64), ("n", np.uint32), ("grams", np.uint32)))
+    ids, owner = np.unique(ids, return_inverse=True)
+    held = np.unique(grams.astype(np.uint64) << np.uint64(32) | np.repeat(owner, n).astype(np.uint64))
+    starts, ends = runs(held >> np.uint64(32))
+    alone = held[starts[ends - starts == 1]] & np.uint64((1 << 32) - 1)
+    lone = np.bincount(alone.astype(np.int64), minlength=len(ids))
+    return pa.table({"id": ids[lone > 0].view(np.int64), "lone": lone[lone > 0]})
+
+
+def _among(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which n-grams are in the sorted list of common ones."""
+    if not len(common):
+        return np.zeros(len(grams), bool)
+    return common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] == grams
+
+
 def _index(size: int, percent: int, cells: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = np.uint64((1 << 20) - 1)
@@ -77,8 +125,7 @@ def _index(size: int, percent: int, cells: int, common: np.ndarray):
                 for s in _sets(texts, size):
                     if len(s):
                         late = maybe[s & low]
-                        asked = s[late]
-                        late[late] = common[np.minimum(np.searchsorted(common, asked), len(common) - 1)] == asked
+                        late[late] = _among(s[late], common)
                         # A similar set lacks fewer of these than there are, so it has one of them.
                         first.append(np.concatenate([s[~late], s[late]])[:len(s) - -(-percent * len(s) // 100) + 1])
                         ids.append(_set_id(s)), n.append(len(s))
@@ -189,7 +236,14 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .where(F.col("n") >= max(10, documents // COMMON_SHARE)).select("id").toArrow())
     common = np.sort(common["id"].to_numpy().view(np.uint64))
     # Documents with equal sets go through the join once.
-    classes = described.where("n > 0").groupBy("id", "check").agg(F.min("doc").alias("doc"))
+    classes = described.where("n > 0").groupBy("id", "check", "n").agg(F.min("doc").alias("doc"))
+    offered = docs.select("text").mapInArrow(_offer(size, cell_count(docs, "text"), common),
+                                             "cell int, ids binary, n binary, grams binary")
+    lone = (offered.groupBy("cell").applyInArrow(_count_lone, "id long, lone long")
+            .groupBy("id").agg(F.sum("lone").alias("lone")))
+    possible = classes.join(lone, "id", "left").where(
+        (F.col("n") - F.coalesce("lone", F.lit(0))) * 100 >= F.col("n") * percent).select("doc")
+    docs = docs.join(possible, "doc").checkpoint()
     packed = docs.select("text").mapInArrow(_index(size, percent, cell_count(docs, "text"), common), SCHEMA)
     met = per_cell(packed, 3, _meetings(percent), "hub long, id long").distinct().checkpoint()
     members = met.join(classes.select("id", "doc"), "id").select("hub", "doc")
