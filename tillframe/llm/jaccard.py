@@ -95,16 +95,24 @@ def _offer(size: int, cells: int, common: np.ndarray):
     return run
 
 
-def _count_lone(cell: pa.Table) -> pa.Table:
-    """How many n-grams of this cell each set shares with no other set, at least."""
-    ids, n, grams = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in cell[c]])
-                     for c, kind in (("ids", np.uint64), ("n", np.uint32), ("grams", np.uint32)))
-    ids, owner = np.unique(ids, return_inverse=True)
-    held = np.unique(grams.astype(np.uint64) << np.uint64(32) | np.repeat(owner, n).astype(np.uint64))
-    starts, ends = runs(held >> np.uint64(32))
-    alone = held[starts[ends - starts == 1]] & np.uint64((1 << 32) - 1)
-    lone = np.bincount(alone.astype(np.int64), minlength=len(ids))
-    return pa.table({"id": ids[lone > 0].view(np.int64), "lone": lone[lone > 0]})
+def _count_lone(cells: int):
+    """How many n-grams of a cell each set shares with no other set, at least."""
+    def run(cell: pa.Table) -> pa.Table:
+        ids, n, grams = (np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in cell[c]])
+                         for c, kind in (("ids", np.uint64), ("n", np.uint32), ("grams", np.uint32)))
+        ids, owner = np.unique(ids, return_inverse=True)
+        held = np.unique(grams.astype(np.uint64) << np.uint64(32) | np.repeat(owner, n).astype(np.uint64))
+        starts, ends = runs(held >> np.uint64(32))
+        alone = held[starts[ends - starts == 1]] & np.uint64((1 << 32) - 1)
+        lone = np.bincount(alone.astype(np.int64), minlength=len(ids))
+        return pa.Table.from_batches([pack([ids[lone > 0], lone[lone > 0]], cells)])
+    return run
+
+
+def _add_up(records: np.ndarray) -> pa.Table:
+    starts, _ = runs(records[:, 0])
+    return pa.table({"id": records[starts, 0].view(np.int64),
+                     "lone": np.add.reduceat(records[:, 1], starts).view(np.int64)})
 
 
 def _among(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -237,10 +245,10 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     common = np.sort(common["id"].to_numpy().view(np.uint64))
     # Documents with equal sets go through the join once.
     classes = described.where("n > 0").groupBy("id", "check", "n").agg(F.min("doc").alias("doc"))
-    offered = docs.select("text").mapInArrow(_offer(size, cell_count(docs, "text"), common),
+    cells = cell_count(docs, "text")
+    offered = docs.select("text").mapInArrow(_offer(size, cells, common),
                                              "cell int, ids binary, n binary, grams binary")
-    lone = (offered.groupBy("cell").applyInArrow(_count_lone, "id long, lone long")
-            .groupBy("id").agg(F.sum("lone").alias("lone")))
+    lone = per_cell(offered.groupBy("cell").applyInArrow(_count_lone(cells), SCHEMA), 2, _add_up, "id long, lone long")
     possible = classes.join(lone, "id", "left").where(
         (F.col("n") - F.coalesce("lone", F.lit(0))) * 100 >= F.col("n") * percent).select("doc")
     docs = docs.join(possible, "doc").checkpoint()
