@@ -40,6 +40,13 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the daily customer dumps into a stored history of every customer's data."""
+    path = new_run_dir(spark, "customer_history")
+    layers.write_replacing(layers.customer_history(read_table(spark, data_dir, "customer_dumps")), path)
+    return spark.read.parquet(path)
+
+
 def silver_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split profile names and store the profiles as silver."""
     path = new_run_dir(spark, "silver_user_profiles")
@@ -147,6 +154,22 @@ SELECT CAST(Id AS BIGINT) AS client_id, FirstName AS first_name, LastName AS las
 FROM dated WHERE dump_date = (SELECT max(dump_date) FROM dated)
 """
 
+CUSTOMER_HISTORY_SQL = """
+WITH d AS (
+  SELECT DISTINCT Id, FirstName, LastName, Email, RegistrationDate, State,
+         make_date(CAST(split_part(dump_dir, '-', 1) AS INTEGER), CAST(split_part(dump_dir, '-', 2) AS INTEGER),
+                   CAST(split_part(dump_dir, '-', 3) AS INTEGER)) AS day
+  FROM customer_dumps WHERE regexp_full_match(dump_dir, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')),
+days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next_day, row_number() OVER (ORDER BY day) AS k
+         FROM (SELECT DISTINCT day FROM d)),
+runs AS (SELECT d.*, k, k - row_number() OVER (PARTITION BY Id, FirstName, LastName, Email, RegistrationDate, State
+                                              ORDER BY k) AS run FROM d JOIN days USING (day)),
+v AS (SELECT Id, FirstName, LastName, Email, RegistrationDate, State, run, min(day) AS valid_from, max(k) AS last
+      FROM runs GROUP BY ALL)
+SELECT Id, FirstName, LastName, Email, RegistrationDate, State, valid_from, next_day AS valid_to
+FROM v JOIN days ON days.k = v.last
+"""
+
 SILVER_USER_PROFILES_SQL = """
 SELECT email, split_part(full_name, ' ', 1) AS first_name, split_part(full_name, ' ', 2) AS last_name,
        phone_number, CAST(birth_date AS DATE) AS birth_date, state

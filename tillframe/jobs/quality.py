@@ -53,9 +53,12 @@ def purge_old_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales table, delete sales before the cutoff, and read the table back."""
     root = new_run_dir(spark, "purge_old_sales")
     table = f"sales_{root.rsplit('-', 1)[-1]}"
-    writers.publish_table(spark, read_table(spark, data_dir, "purchases"), root, table)
+    purchases = read_table(spark, data_dir, "purchases")
+    writers.publish_table(spark, purchases, f"{root}/loaded", table)
     kept = maintenance.purge_before(spark.table(table), "purchase_date", PURGE_CUTOFF)
-    writers.publish_table(spark, kept, root, table)
+    writers.publish_table(spark, kept, f"{root}/purged", table)
+    # The version written above still holds the deleted rows: empty it.
+    writers.replace_table(purchases.limit(0), f"{root}/loaded")
     return spark.table(table)
 
 

@@ -15,6 +15,7 @@ LATE_RENTALS_AS_OF = "2022-09-01"
 BALANCE_AS_OF = "2022-07-01 00:00:00"
 REWARDS = dict(min_count=7, min_amount="20.00", as_of="2022-08-15")
 FEATURED_CATEGORY = "Children"
+STOCK_DAYS = ("2022-01-01", "2022-08-31")
 
 
 class _Tables:
@@ -162,6 +163,24 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.orphan_payments(t.payment, t.rental)
 
 
+def customer_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory of the rental customers."""
+    t = _Tables(spark, data_dir)
+    return ops.customer_list(t.rental_customer, t.address)
+
+
+def staff_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory of the staff."""
+    t = _Tables(spark, data_dir)
+    return ops.staff_list(t.staff, t.address)
+
+
+def sold_out_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and store, the days on which every copy was out, to decide where to buy more."""
+    t = _Tables(spark, data_dir)
+    return ops.sold_out_days(t.inventory, t.rental, *STOCK_DAYS)
+
+
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rental customer: first and last rental, counts and home store."""
     t = _Tables(spark, data_dir)
@@ -349,6 +368,31 @@ PAYMENT_MONTH_PARTITIONS_SQL = """
 SELECT *, strftime(payment_date AT TIME ZONE 'UTC', '%Y-%m') AS pay_month FROM payment
 """
 
+CUSTOMER_LIST_SQL = """
+SELECT c.customer_id, c.first_name || ' ' || c.last_name AS name, a.address, a.postal_code, a.phone, a.city, a.country,
+       CASE WHEN c.activebool THEN 'active' ELSE '' END AS notes, c.store_id
+FROM rental_customer c LEFT JOIN address a ON a.address_id = c.address_id
+"""
+
+STAFF_LIST_SQL = """
+SELECT s.staff_id, s.first_name || ' ' || s.last_name AS name, a.address, a.postal_code, a.phone, a.city, a.country,
+       s.store_id
+FROM staff s LEFT JOIN address a ON a.address_id = s.address_id
+"""
+
+SOLD_OUT_DAYS_SQL = f"""
+WITH nights AS (SELECT CAST(d AS TIMESTAMP) AT TIME ZONE 'UTC' AS night
+                FROM range(DATE '{STOCK_DAYS[0]}' + 1, DATE '{STOCK_DAYS[1]}' + 2, INTERVAL 1 DAY) t(d)),
+o AS (SELECT DISTINCT r.inventory_id, night FROM rental r
+      JOIN nights ON r.rental_date < night AND (r.return_date IS NULL OR r.return_date > night)),
+per_night AS (SELECT i.film_id, i.store_id, night, count(*) AS n FROM o JOIN inventory i USING (inventory_id) GROUP BY ALL),
+copies AS (SELECT film_id, store_id, count(*) AS copies FROM inventory GROUP BY ALL)
+SELECT c.film_id, c.store_id, c.copies, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS copy_days_out,
+       count(*) FILTER (WHERE p.n = c.copies) AS sold_out_days
+FROM copies c LEFT JOIN per_night p ON p.film_id = c.film_id AND p.store_id = c.store_id
+GROUP BY c.film_id, c.store_id, c.copies
+"""
+
 CUSTOMER_ACTIVITY_SQL = """
 WITH per_store AS (
   SELECT r.customer_id, i.store_id, count(*) AS n

@@ -100,11 +100,10 @@ def null_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def duplicate_key_rows(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows without a NULL key part whose key occurs more than once."""
-    keyed = df.dropna(subset=key)
-    dupes = keyed.groupBy(*key).count().filter(F.col("count") > 1).drop("count")
-    return keyed.join(dupes, key, "left_semi")
+def duplicate_key_count(df: DataFrame, key: list[str]) -> DataFrame:
+    """``violations``: how many rows without a NULL key part share their key with another row."""
+    return (df.dropna(subset=key).groupBy(*key).count().filter(F.col("count") > 1)
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")))
 
 
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -141,7 +140,7 @@ def constraint_report(tables: dict[str, DataFrame],
     keys = [("primary_key", t, k) for t, k in primary_keys.items()]
     keys += [("unique", t, k) for t, ks in unique_keys.items() for k in ks]
     for kind, table, key in keys:
-        n = duplicate_key_rows(tables[table].select(*key), key).agg(F.count(F.lit(1)).alias("violations"))
+        n = duplicate_key_count(tables[table], key)
         parts.append(n.select(F.lit(table).alias("table_name"), F.lit(_rule(kind, key)).alias("rule"),
                               "violations"))
     for fk in foreign_keys:

@@ -273,9 +273,10 @@ def rewards_report(payment, min_count: int = 7, min_amount="20.00", as_of="2022-
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     month = (day.year * 12 + day.month - 1) - months_back
     first = dt.date(month // 12, month % 12 + 1, 1)
-    nxt = month + 1
-    last = dt.date(nxt // 12, nxt % 12 + 1, 1) - dt.timedelta(days=1)
-    in_month = payment.filter(utc_date("payment_date").between(F.lit(first), F.lit(last)))
+    nxt = dt.date((month + 1) // 12, (month + 1) % 12 + 1, 1)
+    # Bounds on the stored column itself reach the scan.
+    in_month = payment.filter((F.col("payment_date") >= utc_timestamp(f"{first} 00:00:00"))
+                              & (F.col("payment_date") < utc_timestamp(f"{nxt} 00:00:00")))
     per_customer = in_month.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("payment_count"), _money_sum("amount").alias("total_amount"))
     return per_customer.filter((F.col("payment_count") > min_count)
@@ -303,6 +304,45 @@ def with_pay_month(payment) -> DataFrame:
     return payment.withColumn("pay_month", month_label(utc_date("payment_date")))
 
 
+def _directory(people, address, key: str, *columns) -> DataFrame:
+    """Name and address of each person; without a known address its columns are NULL."""
+    places = address.select("address_id", "address", "postal_code", "phone", "city", "country")
+    return people.join(places, "address_id", "left").select(
+        key, F.concat("first_name", F.lit(" "), "last_name").alias("name"), "address", "postal_code", "phone",
+        "city", "country", *columns)
+
+
+def customer_list(rental_customer, address) -> DataFrame:
+    """Every rental customer with name, address, ``notes`` ("active" or empty) and home store."""
+    notes = F.when(F.col("activebool"), "active").otherwise("").alias("notes")
+    return _directory(rental_customer, address, "customer_id", notes, "store_id")
+
+
+def staff_list(staff, address) -> DataFrame:
+    """Every staff member with name, address and store."""
+    return _directory(staff, address, "staff_id", "store_id")
+
+
+def sold_out_days(inventory, rental, first_day: str, last_day: str) -> DataFrame:
+    """Per film and store: ``copies, copy_days_out, sold_out_days`` between two days, both included.
+
+    A copy is out on a day if it is with a customer at the midnight (UTC) that
+    ends the day; a film is sold out when all its copies in the store are out.
+    """
+    first, last = (F.lit(dt.date.fromisoformat(d)) for d in (first_day, last_day))
+    # A copy returned at midnight sharp is back by then.
+    back = utc_date(F.expr("return_date - INTERVAL '0.000001' SECOND"))
+    out = (rental.select("inventory_id", F.greatest(utc_date(F.col("rental_date")), first).alias("_from"),
+                         F.least(F.coalesce(F.date_sub(back, 1), last), last).alias("_to"))
+           .where("_from <= _to").select("inventory_id", F.explode(F.sequence("_from", "_to")).alias("_day")).distinct())
+    per_day = (out.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+               .groupBy("film_id", "store_id", "_day").agg(F.count(F.lit(1)).alias("_out")))
+    copies = inventory.groupBy("film_id", "store_id").agg(F.count(F.lit(1)).alias("copies"))
+    return (copies.join(per_day, ["film_id", "store_id"], "left").groupBy("film_id", "store_id", "copies")
+            .agg(F.coalesce(F.sum("_out"), F.lit(0)).alias("copy_days_out"),
+                 F.count_if(F.col("_out") == F.col("copies")).alias("sold_out_days")))
+
+
 def customer_activity(rental, inventory) -> DataFrame:
     """Per rental customer: first and last rental, rental count, open rentals and home store.
 

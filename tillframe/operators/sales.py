@@ -151,10 +151,13 @@ def co_purchase_pair_counts(df: DataFrame) -> DataFrame:
     """
     kept = df.filter(F.col("client").isNotNull() & F.col("product").isNotNull()
                      & F.col("purchase_date").isNotNull())
-    per_client = kept.groupBy("product", "purchase_date", "client").agg(F.count(F.lit(1)).alias("_n"))
+    # Squares of counts soon exceed 64 bits.
+    per_client = kept.groupBy("product", "purchase_date", "client").agg(
+        F.count(F.lit(1)).cast("decimal(19,0)").alias("_n"))
+    total = F.sum("_n").cast("decimal(19,0)")
     return (per_client.groupBy("product", "purchase_date")
             .agg(F.count(F.lit(1)).alias("buyers"),
-                 (F.sum("_n") * F.sum("_n") - F.sum(F.col("_n") * F.col("_n"))).alias("pair_count"))
+                 (total * total - F.sum(F.col("_n") * F.col("_n"))).cast("decimal(38,0)").alias("pair_count"))
             .filter(F.col("pair_count") > 0))
 
 

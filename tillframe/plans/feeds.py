@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,10 +49,16 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
         raise
 
 
-def land_day(spark: SparkSession, day: str, fetch: feed.Fetch, raw_root: str) -> None:
-    """Fetch one day's pages and replace that day's raw folder with them."""
-    pages = feed.fetch_pages(spark, [day], fetch)
-    pages.select("body").write.mode("overwrite").text(day_path(raw_root, day))
+def land_days(spark: SparkSession, days: list[str], fetch: feed.Fetch, raw_root: str) -> None:
+    """Fetch the pages of ``days`` and replace those days' raw folders with them.
+
+    The folders are replaced once every page has come, so a failed fetch
+    keeps what was landed before.
+    """
+    pages = feed.fetch_pages(spark, days, fetch).select("body", "ds")
+    # Only days with a row are replaced, and a day may have no page any more.
+    empty = spark.createDataFrame([("[]", d) for d in days], "body string, ds string")
+    writers.overwrite_partitions(pages.unionByName(empty), raw_root, "ds", fmt="text", spread=False)
 
 
 def read_raw_day(spark: SparkSession, raw_root: str, day: str) -> DataFrame:
@@ -110,7 +117,7 @@ def run_daily(spark: SparkSession, start, end, fetch: feed.Fetch, raw_root: str,
     for day in _days(start, end):
         if day in done:
             continue
-        land_day(spark, day, fetch, raw_root)
+        land_days(spark, [day], fetch, raw_root)
         if stage == "avro":
             n = stage_day_avro(spark, day, raw_root, stg_root)
         else:
@@ -120,6 +127,23 @@ def run_daily(spark: SparkSession, start, end, fetch: feed.Fetch, raw_root: str,
     return loaded
 
 
+def reload_days(spark: SparkSession, days: list[str], fetch: feed.Fetch, raw_root: str, stg_root: str,
+                ledger: str) -> dict[str, str]:
+    """Load ``days`` again, whether loaded before or not; other days stay as they are.
+
+    A day that cannot be loaded keeps its staged records and does not stop the
+    others.  Returns the failed days with their errors.
+    """
+    run_id, failed = uuid.uuid4().hex, {}
+    for day in days:
+        try:
+            land_days(spark, [day], fetch, raw_root)
+            _record_days(spark, ledger, [(day, stage_day_avro(spark, day, raw_root, stg_root))], run_id)
+        except (PySparkException, feed.FeedError) as exc:
+            failed[day] = str(exc)
+    return failed
+
+
 def read_raw_days(spark: SparkSession, raw_root: str, days: list[str]) -> DataFrame:
     """Records landed under ``raw_root`` for ``days``, with their ``ds`` text.
 
@@ -144,9 +168,7 @@ def backfill(spark: SparkSession, start, end, fetch: feed.Fetch, raw_root: str,
     missing = [d for d in _days(start, end) if d not in loaded]
     if missing:
         days = spark.createDataFrame([(d,) for d in missing], "ds string")
-        pages = feed.fetch_pages(spark, missing, fetch)
-        writers.overwrite_partitions(pages.select("body", "ds"), raw_root, "ds", fmt="text",
-                                     spread=False)
+        land_days(spark, missing, fetch, raw_root)
         counts = read_raw_days(spark, raw_root, missing).groupBy("ds").agg(
             F.count(F.lit(1)).alias("records"))
         entries = (days.join(counts, "ds", "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.functions.cleaning import (
@@ -66,6 +66,27 @@ def silver_customers(dumps: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+CUSTOMER_FIELDS = ["Id", "FirstName", "LastName", "Email", "RegistrationDate", "State"]
+
+
+def customer_history(dumps: DataFrame) -> DataFrame:
+    """Every version of a customer's data with ``valid_from`` and ``valid_to``.
+
+    A version holds from the first dump that has it to the first that has it
+    no more (NULL while the newest dump has it).  One that vanishes and
+    returns has a row for each time.
+    """
+    lines = (dumps.select(*CUSTOMER_FIELDS, parse_dump_date(F.col("dump_dir")).alias("_day"))
+             .where("_day IS NOT NULL").distinct())
+    # One row per dump, so this window stays small.
+    by_day = Window.orderBy("_day")
+    days = lines.select("_day").distinct().select(
+        "_day", F.lead("_day").over(by_day).alias("_next"), F.row_number().over(by_day).alias("_dump"))
+    since = F.col("_dump") - F.row_number().over(Window.partitionBy(*CUSTOMER_FIELDS).orderBy("_dump"))
+    return (lines.join(days, "_day").withColumn("_run", since).groupBy(*CUSTOMER_FIELDS, "_run")
+            .agg(F.min("_day").alias("valid_from"), F.max_by("_next", "_dump").alias("valid_to")).drop("_run"))
+
+
 def silver_user_profiles(profiles: DataFrame, strict: bool = True) -> DataFrame:
     """Profiles with the full name split into first and last name."""
     first, last = split_full_name("full_name", strict)
