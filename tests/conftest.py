@@ -8,7 +8,7 @@ from tillframe.session import build_session
 
 TABLES = ["part", "raw_sales", "customer_dumps", "user_profiles", "purchases", "film", "actor",
           "category", "film_actor", "film_category", "inventory", "rental", "payment",
-          "rental_customer", "address", "staff"]
+          "rental_customer", "address", "staff", "store"]
 
 
 def data_root() -> str:

@@ -56,9 +56,10 @@ def test_batches_are_accepted_or_rejected_whole(spark, tmp_path):
     path = str(tmp_path / "sales")
     sch = "client string, price int"
     spark.createDataFrame([("a", 1)], sch).write.parquet(path)
-    good = spark.createDataFrame([("b", 0), ("c", None)], sch)
-    bad = spark.createDataFrame([("d", 5), ("e", -1)], sch)
-    report = maintenance.append_batches(path, [("m1", good), ("m2", bad)], F.col("price") < 0)
+    rows = spark.createDataFrame([("b", 0), ("c", None), ("d", 5), ("e", -1)], sch)
+    batch = F.when(F.col("client") < "d", "m1").otherwise("m2")
+    maintenance.append_batches(path, str(tmp_path / "report"), rows, batch, F.col("price") < 0)
+    report = spark.read.parquet(str(tmp_path / "report")).orderBy("batch").collect()
     assert [(r["batch"], r["accepted"], r["bad_rows"]) for r in report] == [("m1", True, 0), ("m2", False, 1)]
     assert sorted(r.client for r in spark.read.parquet(path).collect()) == ["a", "b", "c"]
 

@@ -10,7 +10,8 @@ JOBS = ["films_per_category", "top_actors_by_rentals", "top_actor_films_by_renta
         "refresh_rental_by_category", "inventory_in_stock", "inventory_held_by_customer",
         "film_in_stock", "film_not_in_stock", "customer_balance", "rewards_report",
         "overdue_rentals", "orphan_payments", "payment_month_partitions",
-        "customer_activity", "staff_activity", "customer_list", "staff_list", "sold_out_days"]
+        "customer_activity", "staff_activity", "customer_list", "staff_list", "sold_out_days",
+        "rental_warehouse"]
 
 
 @pytest.mark.parametrize("name", JOBS)

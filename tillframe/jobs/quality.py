@@ -39,14 +39,18 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def films_still_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old films that inventory, cast or categories still refer to."""
+    """Delete old films from a stored film table, save those that other tables refer to; return these."""
+    root = new_run_dir(spark, "films_still_referenced")
     film = read_table(spark, data_dir, "film")
     doomed = film.filter(F.col("release_year") < OLD_FILM_YEAR)
-    return maintenance.references(doomed, "film_id", {
+    maintenance.references(doomed, "film_id", {
         "in_inventory": read_table(spark, data_dir, "inventory"),
         "in_film_actor": read_table(spark, data_dir, "film_actor"),
         "in_film_category": read_table(spark, data_dir, "film_category"),
-    })
+    }).write.parquet(f"{root}/blocked")
+    blocked = spark.read.parquet(f"{root}/blocked")
+    maintenance.delete_free(film, doomed, "film_id", blocked).write.parquet(f"{root}/film")
+    return blocked
 
 
 def purge_old_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.operators import rental as ops
+from tillframe.plans import warehouse
 from tillframe.sources import writers
 from tillframe.sources.tables import read_table
 from tillframe.storage import new_run_dir
@@ -26,6 +27,13 @@ class _Tables:
         return read_table(self._spark, self._dir, name)
 
 
+def rental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reporting warehouse and return its facts, one row per rental."""
+    names = ["film", "inventory", "rental", "payment", "rental_customer", "address", "store", "staff"]
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return spark.read.parquet(warehouse.write_warehouse(tables, new_run_dir(spark, "rental_warehouse")))
+
+
 def films_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of films in each category, largest first."""
     t = _Tables(spark, data_dir)
@@ -417,3 +425,18 @@ SELECT coalesce(r.staff_id, p.staff_id) AS staff_id, coalesce(r.rentals, 0) AS r
        coalesce(p.payments, 0) AS payments, coalesce(p.payment_total, 0) AS payment_total
 FROM r FULL JOIN p ON r.staff_id = p.staff_id
 """
+
+RENTAL_WAREHOUSE_SQL = """
+SELECT r.rental_id, CAST(r.rental_date AT TIME ZONE 'UTC' AS DATE) AS rental_day,
+       CAST(r.return_date AT TIME ZONE 'UTC' AS DATE) AS return_day, r.customer_id, ca.country AS customer_country,
+       i.film_id, i.store_id, sa.city || ',' || sa.country AS store, m.first_name || ' ' || m.last_name AS manager,
+       r.staff_id, CAST(coalesce(p.paid, 0) AS DECIMAL(18,2)) AS amount_paid
+FROM rental r
+LEFT JOIN (SELECT rental_id, sum(amount) AS paid FROM payment GROUP BY rental_id) p ON p.rental_id = r.rental_id
+LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+LEFT JOIN rental_customer c ON c.customer_id = r.customer_id
+LEFT JOIN address ca ON ca.address_id = c.address_id
+LEFT JOIN store s ON s.store_id = i.store_id
+LEFT JOIN address sa ON sa.address_id = s.address_id
+LEFT JOIN staff m ON m.staff_id = s.manager_staff_id
+"""

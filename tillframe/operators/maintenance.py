@@ -50,6 +50,11 @@ def delete_unreferenced(table: DataFrame, doomed: DataFrame, key: str,
     return table.join(doomed.select(key), key, "left_anti")
 
 
+def delete_free(table: DataFrame, doomed: DataFrame, key: str, blocked: DataFrame) -> DataFrame:
+    """Table rows left after deleting the ``doomed`` keys, save those that ``blocked`` lists."""
+    return table.join(doomed.select(key).join(blocked, key, "left_anti"), key, "left_anti")
+
+
 def update_and_stamp(table: DataFrame, changes: DataFrame, key: str, at,
                      stamp_col: str = "last_update") -> DataFrame:
     """Apply ``changes`` (key plus new column values) and stamp every updated row.
@@ -125,11 +130,6 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     return batch.select(*cols)
 
 
-def batch_violations(batch: DataFrame, rule: Column) -> int:
-    """Number of batch rows breaking ``rule`` (a condition that is true for bad rows)."""
-    return batch.agg(F.count_if(rule).alias("n")).first()["n"]
-
-
 def assign_ids(df: DataFrame, order: list[Column], start: int = 1, name: str = "id") -> DataFrame:
     """Give rows increasing ids ``start, start+1, ...`` in ``order``, without a one-task window."""
     from tillframe.operators.sequence import number_rows
@@ -150,19 +150,20 @@ def audit_rows(batch: DataFrame, at, first_id: int = 1) -> DataFrame:
                            stamp.alias("log_timestamp"))
 
 
-def append_batches(table_path: str, batches: list[tuple[str, DataFrame]], rule: Column) -> list[dict]:
-    """Append batches to a stored table in order, each accepted or rejected whole.
+def append_batches(table_path: str, report_path: str, rows: DataFrame, batch: Column, rule: Column) -> DataFrame:
+    """Append ``rows`` to a stored table, each of their batches accepted or rejected whole.
 
-    ``rule`` is true for a bad row.  Each batch is checked completely before
-    any of it is written; a rejected batch leaves the table unchanged.
-    Returns one report entry per batch: label, accepted, bad row count.
+    ``batch`` names a row's batch and ``rule`` is true for a bad row; one bad
+    row rejects its batch.  All batches are checked in one pass, the outcome is
+    stored at ``report_path``, a new folder, and the accepted ones are appended
+    in one write.  Returns the report: ``batch, accepted, bad_rows``.
     """
-    report = []
-    for label, batch in batches:
-        bad = batch_violations(batch, rule)
-        if bad == 0:
-            batch.write.mode("append").parquet(table_path)
-        report.append({"batch": label, "accepted": bad == 0, "bad_rows": bad})
+    named = rows.withColumn("_batch", batch)
+    (named.groupBy(F.col("_batch").alias("batch")).agg(F.count_if(rule).alias("bad_rows"))
+     .select("batch", (F.col("bad_rows") == 0).alias("accepted"), "bad_rows").write.parquet(report_path))
+    report = rows.sparkSession.read.parquet(report_path)
+    accepted = named.join(report.where("accepted"), F.col("_batch").eqNullSafe(F.col("batch")), "left_semi")
+    accepted.drop("_batch").write.mode("append").parquet(table_path)
     return report
 
 

@@ -10,6 +10,7 @@ stopped.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.errors import PySparkException
@@ -132,7 +133,7 @@ def reload_days(spark: SparkSession, days: list[str], fetch: feed.Fetch, raw_roo
     """Load ``days`` again, whether loaded before or not; other days stay as they are.
 
     A day that cannot be loaded keeps its staged records and does not stop the
-    others.  Returns the failed days with their errors.
+    others.  Returns the failed days with their errors, and logs them.
     """
     run_id, failed = uuid.uuid4().hex, {}
     for day in days:
@@ -141,6 +142,7 @@ def reload_days(spark: SparkSession, days: list[str], fetch: feed.Fetch, raw_roo
             _record_days(spark, ledger, [(day, stage_day_avro(spark, day, raw_root, stg_root))], run_id)
         except (PySparkException, feed.FeedError) as exc:
             failed[day] = str(exc)
+            logging.getLogger(__name__).warning("%s was not loaded again: %s", day, exc)
     return failed
 
 
