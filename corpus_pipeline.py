@@ -18,8 +18,10 @@ from tillframe.storage import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that a model of the labelled ones does not find toxic."""
+    """Documents that a model of the labelled ones does not find toxic; all, if the labels cannot teach one."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    if model.weights is None:
+        return docs
     toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5")
     return docs.join(toxic, "doc_id", "left_anti")
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.compare import assert_same_rows
 from tillframe.llm import chats, components, edits, jaccard, leaks, lines, packing, repeats, suffixes, toxicity, urls, vectors
 
@@ -175,6 +176,16 @@ def test_toxicity_is_learned_and_survives_odd_rows(spark):
     assert none.where("score BETWEEN 0 AND 1").count() == 406
 
 
+@pytest.mark.parametrize("toxic,share", [([], 0), ([0, 0, 0], 0), ([1, 1, 1], 1), ([0, 1, 0, 0], 0.25)])
+def test_labels_that_teach_nothing_drop_no_document(spark, tmp_path, toxic, share):
+    docs = spark.createDataFrame([(i, f"calm day {i}") for i in range(30)] + ODD, SCHEMA)
+    spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{tmp_path}/labels.parquet")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    assert {r.score for r in scores.collect()} == {share}
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_language_scores_count_exactly(spark, texts):
     docs = spark.createDataFrame(texts, SCHEMA)
     got = {r.doc_id: r for r in suffixes.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}

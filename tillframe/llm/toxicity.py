@@ -33,8 +33,9 @@ class ToxicityModel(NamedTuple):
     ratios: np.ndarray  # for each gram
     contexts: np.ndarray  # sorted
     unseen: np.ndarray  # for letters not seen after a context
-    weights: np.ndarray  # of the features below, standardised; the last is the constant
+    weights: np.ndarray | None  # of the features below, standardised; the last is the constant
     scale: np.ndarray
+    share: float  # of toxic labels; every score where no weights could be fitted
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float) -> np.ndarray:
@@ -94,6 +95,8 @@ def _features(texts, model: ToxicityModel) -> np.ndarray:
 
 
 def _score(features: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    if model.weights is None:
+        return np.full(len(features), model.share)
     x = np.c_[(features - model.scale[0]) / model.scale[1], np.ones(len(features))]
     return 1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30)))
 
@@ -129,7 +132,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
     their id.  Four fifths train the two models, the rest fit the score.
-    Without labels, or with one class only, every score is the share of toxic labels.
+    Where either part lacks one of the classes, the model has no ``weights``
+    and every score is the share of toxic labels, 0 without labels.
     """
     order = F.xxhash64(F.lit("toxicity"), F.col(id_col))
     chosen = (labels.where("toxic IN (0, 1)").groupBy(id_col).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -147,7 +151,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     rest = unseen[np.searchsorted(contexts, grams >> np.uint64(8))]
     telling = np.abs(ratios - rest) > 0.02
     model = ToxicityModel(grams[telling], ratios[telling].astype(np.float32), contexts, unseen.astype(np.float32),
-                          np.zeros(4), np.array([[0.0] * 3, [1.0] * 3]))
+                          None, np.array([[0.0] * 3, [1.0] * 3]), 0.0)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,9 +161,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                 yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in rows.T), toxic], ["a", "b", "c", "toxic"])
 
     measured = texts.where("fits_score").mapInArrow(measure, "a double, b double, c double, toxic int").toArrow()
-    if not measured.num_rows:
-        return model
     x, y = np.stack([measured[c].to_numpy() for c in "abc"], 1), measured["toxic"].to_numpy().astype(float)
+    if not (toxic.any() and ordinary.any() and 0 < y.sum() < len(y)):
+        return model._replace(share=texts.agg(F.avg("toxic")).first()[0] or 0.0)
     scale = np.array([x.mean(0), x.std(0) + 1e-9])
     model = model._replace(scale=scale)
     return model._replace(weights=_logistic(np.c_[(x - scale[0]) / scale[1], np.ones(len(x))], y))
