@@ -164,6 +164,19 @@ def test_packing_round_trip(spark, texts):
     assert len(sequences) <= 1.05 * sum(sequences.values()) / 64 + 1
 
 
+def test_token_ids_with_any_white_space_and_end_marks(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(packing.default_ranks_file().replace(".tiktoken", ".json"))
+    pick = random.Random(5)
+    parts = [" ", " ", "\u00a0", "\n", "\t", "\u3000", "\x1c", "\x85", "10", "euro", "é", "'s", "...", "<|endoftext|>"]
+    # Texts made up for the test.
+    texts = ["price \u00a0 \u00a0 10 euro", "one <|endoftext|> two", "<|endoftext|>"]
+    texts += ["".join(pick.choices(parts, k=pick.randint(1, 20))) for _ in range(2000)]
+    pieces = packing.token_pieces(spark.createDataFrame(list(enumerate(texts)), SCHEMA), packing.default_ranks_file())
+    for r in pieces.collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
+
+
 def test_toxicity_is_learned_and_survives_odd_rows(spark):
     pick = random.Random(3)
     rows = [(i, " ".join(pick.choices(["calm", "day", "tree", "house"], k=30) + ["vile"] * (i % 4 == 0)), int(i % 4 == 0))

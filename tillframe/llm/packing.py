@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from tillframe.sources.tables import read_table
 from tillframe.storage import checkpoint_root
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"  # a token of its own wherever it stands; its id follows the last rank
+WORD_START = re.compile(r" (?=\S)")
 CACHED_WORDS = 400_000
 LEFTOVER_PIECES = 20_000  # few enough to place one by one
 BLOCK_PIECES = 100_000
@@ -35,14 +38,15 @@ _caches: dict[bytes, "_Tokenizer"] = {}
 class _Tokenizer(dict):
     """Token ids, as packed 32-bit integers, of words that follow a space.
 
-    A space after anything but a space always begins a token, so a text's ids
-    are those of its words in turn, and a repeated word is encoded once.
+    A space before anything but white space always begins a token, so a text's
+    ids are those of its words in turn, and a repeated word is encoded once.
     """
 
     def __init__(self, ranks: bytes):
         import tiktoken
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.end_of_text = np.array([max(table.values()) + 1], "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -54,9 +58,9 @@ class _Tokenizer(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        if "  " in text or text.endswith(" "):
-            return self.ids(text)
-        first, *rest = text.split(" ")
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self.encode, text.split(END_OF_TEXT)))
+        first, *rest = WORD_START.split(text)
         return self.ids(first) + b"".join(map(self.__getitem__, rest))
 
 
