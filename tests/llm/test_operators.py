@@ -189,6 +189,22 @@ def test_toxicity_is_learned_and_survives_odd_rows(spark):
     assert none.where("score BETWEEN 0 AND 1").count() == 406
 
 
+def test_toxicity_knows_whole_words_and_their_order(spark):
+    pick = random.Random(6)
+    plain = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(300)]
+    # Made up for the test: the bad words are spelled like all others; "cold" and "fish" are bad only in this order.
+    bad, rows = plain[:5], []
+    for i in range(1500):
+        own = pick.choices(plain[5:], k=40)
+        own[20:20] = (pick.sample(bad, 2) if i % 2 else ["cold", "fish"]) if i % 5 == 0 else ["fish", "cold"]
+        rows.append((i, " ".join(own), int(i % 5 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 3], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
+    held = [(scores[i] >= 0.5, bool(y)) for i, _, y in rows if i % 3 == 0]
+    assert sum(a == b for a, b in held) >= 0.97 * len(held)
+
+
 @pytest.mark.parametrize("toxic,share", [([], 0), ([0, 0, 0], 0), ([1, 1, 1], 1), ([0, 1, 0, 0], 0.25)])
 def test_labels_that_teach_nothing_drop_no_document(spark, tmp_path, toxic, share):
     docs = spark.createDataFrame([(i, f"calm day {i}") for i in range(30)] + ODD, SCHEMA)
