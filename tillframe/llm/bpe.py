@@ -35,8 +35,8 @@ from tillframe.sources.tables import read_table
 _HIDDEN = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate(_HIDDEN)}
 FIRST_MARK = "\u0300"  # letters before the combining marks are composed already and have one lower-case form
-CACHED_CHARS = 8_000_000  # characters of pieces whose ids a worker remembers
-KNOWN_PAIRS = 500_000  # neighbours it remembers
+CACHED_CHARS = 3_000_000  # characters of pieces whose ids a worker remembers
+KNOWN_PAIRS = 200_000  # neighbours it remembers
 TEXTS_AT_ONCE = 500
 _loaded: dict[bytes, "BytePairs"] = {}
 
