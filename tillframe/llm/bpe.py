@@ -212,17 +212,7 @@ def _each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of each whole text: ``id_col, ids``.
-
-    Ids are those of the ``tokenizers`` library for the same file, without
-    tokens added around a text.  A null text is an empty one and has no ids.
-    Each row is encoded, repeated ones too; other columns are ignored.  The
-    file is read once and sent to the tasks.
-    """
-    with open(tokenizer_file, "rb") as f:
-        content = f.read()
-
+def _encode(content: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _load(content)
         for part in _each_part(batches):
@@ -231,35 +221,58 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(ids), "<i4"))],
                 ["id", "ids"])
+    return run
+
+
+def _decode(content: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _load(content)
+        for part in _each_part(batches):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), part.column("ids"), tokenizer.decode(part.column("ids"))], ["id", "ids", "text"])
+    return run
+
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+def _read(file: str) -> bytes:
+    with open(file, "rb") as f:
+        return f.read()
+
+
+def _apply(run, df: DataFrame, id_col: str, column: str, name: str, result: str) -> DataFrame:
+    rows = df.select(F.col(id_col).alias("id"), F.col(column).alias(name))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, {result}").withColumnRenamed("id", id_col)
+
+
+def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of each whole text: ``id_col, ids``.
+
+    Ids are those of the ``tokenizers`` library for the same file, without
+    tokens added around a text.  A null text is an empty one and has no ids.
+    Each row is encoded, repeated ones too; other columns are ignored.  The
+    file is read once and sent to the tasks.
+    """
+    return _apply(_encode(_read(tokenizer_file)), docs, id_col, text_col, "text", "ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """The text that each row's token ids stand for, with all columns needed to go on: ``id_col, ids, text``.
+    """The text that each row's token ids stand for: ``id_col, ids, text``.
 
     Null ids give a null text; ids that the file lacks are skipped.
     """
-    with open(tokenizer_file, "rb") as f:
-        content = f.read()
+    return _apply(_decode(_read(tokenizer_file)), encoded, id_col, ids_col, "ids", "ids array<int>, text string")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(content)
-        for part in _each_part(batches):
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("ids"), tokenizer.decode(part.column("ids"))], ["id", "ids", "text"])
 
-    rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, ids array<int>, text string").withColumnRenamed("id", id_col)
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Token ids of each text and what they stand for: :func:`encode_texts` and :func:`decode_ids` in one step."""
+    content = _read(tokenizer_file)
+    return _apply(lambda batches: _decode(content)(_encode(content)(batches)), docs, id_col, text_col, "text",
+                  "ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents; digests stand for the ids and the decoded text."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), file), file)
+    decoded = encode_and_decode(read_table(spark, data_dir, "documents"), file)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
