@@ -26,7 +26,7 @@ from tillframe.llm.packing import SPLIT_PATTERN, default_ranks_file
 from tillframe.sources.tables import read_table
 from tillframe.storage import checkpoint_root
 
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 300_000
 ALIGNED = "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>, n_overlaps long"
 _loaded: dict[bytes, "TwoTokenizers"] = {}
 
@@ -88,7 +88,7 @@ def overlaps(a_ids: list[list[int]], b_ids: list[list[int]], a_sizes: np.ndarray
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Batches in parts of about a million characters; a text is never cut."""
+    """Batches in parts of bounded size; a text is never cut."""
     for batch in batches:
         texts = batch.column("text").to_pylist()
         upto, start = np.cumsum([len(t or "") for t in texts]), 0
@@ -103,19 +103,7 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(values, pa.int32()))
 
 
-def align_texts(docs: DataFrame, ranks_file: str, pieces_file: str, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """Both tokenizations of each text and its groups: ``id_col, a_ids, b_ids, a_ends, b_ends, n_overlaps``.
-
-    Group ``g`` holds the tokens of A from number ``a_ends[g - 1]`` up to, not
-    including, ``a_ends[g]``, and those of B likewise.  ``n_overlaps`` counts the pairs of
-    tokens that share bytes.  Null and empty texts, and those that the tokens
-    of a side do not give back byte by byte, have no tokens.  Special tokens in
-    a text are plain text.  Other columns are ignored; repeated rows stay.
-    """
-    with open(ranks_file, "rb") as r, open(pieces_file, "rb") as p:
-        ranks, pieces = r.read(), p.read()
-
+def _align(ranks: bytes, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _load(ranks, pieces)
         for part, texts in _parts(batches):
@@ -128,10 +116,27 @@ def align_texts(docs: DataFrame, ranks_file: str, pieces_file: str, id_col: str
                  _lists(closing["a_number"].to_numpy() + 1, groups), _lists(closing["b_number"].to_numpy() + 1, groups),
                  pa.array(np.bincount(pairs["doc"], minlength=len(texts)), pa.int64())],
                 ["id", "a_ids", "b_ids", "a_ends", "b_ends", "n_overlaps"])
+    return run
+
 
+def _read(ranks_file: str, pieces_file: str) -> tuple[bytes, bytes]:
+    with open(ranks_file, "rb") as ranks, open(pieces_file, "rb") as pieces:
+        return ranks.read(), pieces.read()
+
+
+def align_texts(docs: DataFrame, ranks_file: str, pieces_file: str, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """Both tokenizations of each text and its groups: ``id_col, a_ids, b_ids, a_ends, b_ends, n_overlaps``.
+
+    Group ``g`` holds the tokens of A from number ``a_ends[g - 1]`` up to, not
+    including, ``a_ends[g]``, and those of B likewise.  ``n_overlaps`` counts the pairs of
+    tokens that share bytes.  Null and empty texts, and those that the tokens
+    of a side do not give back byte by byte, have no tokens.  Special tokens in
+    a text are plain text.  Other columns are ignored; repeated rows stay.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, {ALIGNED}").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(_align(*_read(ranks_file, pieces_file)),
+                           f"id {rows.schema['id'].dataType.simpleString()}, {ALIGNED}").withColumnRenamed("id", id_col)
 
 
 def possible_links(a_bytes: list[bytes], b_bytes: list[bytes]) -> np.ndarray:
@@ -181,7 +186,7 @@ def _summarise(ranks: bytes, pieces: bytes):
                 links.append(a_ids[a_ends - 1].astype(np.int64) << 32 | b_ids[b_ends - 1])
             places = np.searchsorted(possible, np.concatenate(links)) if links else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(np.diff(b), pa.int64()) for b in bounds[:3]),
+                [batch.column("id"), *(pa.array(np.diff(b), pa.int64()) for b in bounds[:3]),
                  pa.array(digests, pa.string()), _lists(places, np.diff(bounds[2]))],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
     return run
@@ -208,13 +213,12 @@ def summarise_alignment(docs: DataFrame, ranks_file: str, pieces_file: str) -> D
     row of ``docs`` (``doc_id, text``) counts, repeated ones too.
     """
     checkpoint_root(docs.sparkSession)
-    with open(ranks_file, "rb") as r, open(pieces_file, "rb") as p:
-        ranks, pieces = r.read(), p.read()
-    aligned = align_texts(docs.select(F.col("doc_id").cast("long"), "text"), ranks_file, pieces_file)
-    found = aligned.mapInArrow(
-        _summarise(ranks, pieces),
+    files = _read(ranks_file, pieces_file)
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    found = rows.mapInArrow(
+        lambda batches: _summarise(*files)(_align(*files)(batches)),
         "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<int>").checkpoint()
-    both = _load(ranks, pieces)
+    both = _load(*files)
     possible = possible_links(both.a_bytes, both.b_bytes)
     counts = np.zeros(len(possible), np.int64)
     # At most one row for each possible link.
