@@ -270,6 +270,11 @@ def run_layers(spark, raw_sales: DataFrame, dumps: DataFrame, profiles: DataFram
     """
     root = out_root.rstrip("/")
     write_silver_sales(raw_sales, f"{root}/silver/sales", strict)
+    return write_people(spark, dumps, profiles, root, strict)
+
+
+def write_people(spark, dumps: DataFrame, profiles: DataFrame, root: str, strict: bool = True) -> DataFrame:
+    """Replace the silver customers and profiles and the gold table made from them; return the latter."""
     write_replacing(silver_customers(dumps, strict), f"{root}/silver/customers", strict)
     write_replacing(silver_user_profiles(profiles, strict), f"{root}/silver/user_profiles", strict)
     customers = spark.read.parquet(f"{root}/silver/customers")
