@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.operators import rental as ops
+from tillframe.operators.recommend import recommend_films
 from tillframe.plans import warehouse
 from tillframe.sources import writers
 from tillframe.sources.tables import read_table
@@ -15,6 +16,7 @@ from tillframe.storage import new_run_dir
 LATE_RENTALS_AS_OF = "2022-09-01"
 BALANCE_AS_OF = "2022-07-01 00:00:00"
 REWARDS = dict(min_count=7, min_amount="20.00", as_of="2022-08-15")
+RECOMMEND_AS_OF = "2022-08-01 00:00:00"
 FEATURED_CATEGORY = "Children"
 STOCK_DAYS = ("2022-01-01", "2022-08-31")
 
@@ -34,6 +36,12 @@ def rental_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(warehouse.write_warehouse(tables, new_run_dir(spark, "rental_warehouse")))
 
 
+def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for every customer that they have not rented yet."""
+    t = _Tables(spark, data_dir)
+    return recommend_films(t.rental, t.inventory, RECOMMEND_AS_OF)
+
+
 def films_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of films in each category, largest first."""
     t = _Tables(spark, data_dir)
