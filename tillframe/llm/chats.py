@@ -9,7 +9,7 @@ log's first turns.  Only logs that no other log continues are rendered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillframe.sources.tables import read_table
@@ -17,15 +17,28 @@ from tillframe.sources.tables import read_table
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def _rolling_hashes(turns: Column) -> Column:
-    """For an ordered array of turn digests: the hash of the first turn, of the first two, and so on."""
-    start = F.array().cast("array<string>")
-    return F.aggregate(turns, start, lambda done, turn: F.concat(
-        done, F.array(F.sha2(F.concat(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit("")), turn), 256))))
+def _role() -> Column:
+    return F.coalesce("role", F.lit("user"))
 
 
-def _last(hashes: str) -> Column:
-    return F.element_at(hashes, -1)
+def _turn_prefixes(turns: DataFrame) -> DataFrame:
+    """For the first turn, the first two, and so on of each conversation: ``conv_id, n_turns, left, right, whole``.
+
+    ``left`` and ``right`` hash these turns and ``whole`` tells that no turn
+    follows.  They combine the hashes of single turns, each taken with its
+    place, so a conversation of any length takes one pass.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(*[F.asc_nulls_first(c) for c in ("turn", "role", "text")])
+    # The length tells where the role ends, whatever it holds.
+    digest = F.sha2(F.concat_ws(":", "n_turns", F.length(_role()), _role(), F.coalesce("text", F.lit(""))), 256)
+    placed = (turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text").distinct()
+              .withColumn("n_turns", F.row_number().over(in_order)).select("conv_id", "n_turns", digest.alias("digest")))
+    by_place = Window.partitionBy("conv_id").orderBy("n_turns")
+    so_far = by_place.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halves = [F.bit_xor(F.conv(F.substr("digest", F.lit(start), F.lit(15)), 16, 10).cast("long")).over(so_far)
+              for start in (1, 16)]
+    return placed.select("conv_id", "n_turns", halves[0].alias("left"), halves[1].alias("right"),
+                         F.lead("n_turns").over(by_place).isNull().alias("whole"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -34,14 +47,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has ``conv_id, turn, role, text``.  Of conversations with the
     same turns, the smallest id stands for all, and ``n_copies`` counts them.
     """
-    digest = F.sha2(F.concat_ws("\n", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))), 256)
-    logs = (turns.where("conv_id IS NOT NULL").select("conv_id", "turn", digest.alias("digest")).distinct()
-            .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "digest"))).alias("turns"))
-            .select("conv_id", _rolling_hashes(F.col("turns.digest")).alias("hashes")))
-    whole = logs.groupBy(_last("hashes").alias("hash"), F.size("hashes").alias("n_turns")).agg(
+    prefixes = _turn_prefixes(turns)
+    whole = prefixes.where("whole").groupBy("n_turns", "left", "right").agg(
         F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_copies"))
-    begun = logs.select(F.explode(F.slice("hashes", 1, F.size("hashes") - 1)).alias("hash")).distinct()
-    return whole.join(begun, "hash", "left_anti").select("conv_id", "n_turns", "n_copies")
+    begun = prefixes.where("NOT whole").select("n_turns", "left", "right").distinct()
+    return whole.join(begun, ["n_turns", "left", "right"], "left_anti").select("conv_id", "n_turns", "n_copies")
 
 
 def _plain(text: Column) -> Column:
@@ -78,8 +88,8 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 CHAT_TEXTS_SQL = """
 WITH logs AS (
     SELECT conv_id,
-           list(struct_pack(r := coalesce(role, ''), t := coalesce(text, '')) ORDER BY turn NULLS FIRST,
-                sha256(coalesce(role, '') || chr(10) || coalesce(text, ''))) AS turns,
+           list(struct_pack(r := coalesce(role, 'user'), t := coalesce(text, ''))
+                ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS turns,
            string_agg('<|im_start|>' || coalesce(role, 'user') || chr(10) || coalesce(text, '') || '<|im_end|>'
                       || chr(10), '' ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS text
     FROM (SELECT DISTINCT conv_id, turn, role, text FROM conversations)
