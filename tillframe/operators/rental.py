@@ -176,8 +176,9 @@ def actor_info(actor, film_actor, film_category, category, film) -> DataFrame:
               .join(category.select("category_id", "name"), "category_id"))
     entries = (titled.groupBy("actor_id", "category_id", "name")
                .agg(F.concat(F.col("name"), F.lit(": "), _sorted_join(F.col("title"))).alias("entry")))
+    # Categories of one name can hold the same films.
     info = entries.groupBy("actor_id").agg(
-        _sorted_join(F.col("entry")).alias("film_info"))
+        F.array_join(F.array_sort(F.collect_set("entry")), ", ").alias("film_info"))
     return (actor.select("actor_id", "first_name", "last_name")
             .join(info, "actor_id", "left"))
 

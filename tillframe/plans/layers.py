@@ -19,8 +19,8 @@ from tillframe.functions.dates import age_years
 from tillframe.sources import writers
 
 
-def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Typed sales: ``client_id, purchase_date, product_name, price``.
+def silver_sales(raw: DataFrame, strict: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """Typed sales: ``client_id, purchase_date, product_name, price``, and the columns ``keep`` as they are.
 
     One row per raw line; nothing is dropped or de-duplicated.
     """
@@ -29,6 +29,7 @@ def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
         parse_dirty_date("PurchaseDate", strict).alias("purchase_date"),
         F.col("Product").alias("product_name"),
         clean_price("Price", strict).alias("price"),
+        *(keep or []),
     )
 
 

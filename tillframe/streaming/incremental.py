@@ -5,8 +5,8 @@ and the Parquet file sink commits each batch exactly once through its own
 metadata log.  A stopped run resumes after the last committed batch, files
 landed late (for an older day) are still picked up, and a run with nothing
 new adds nothing.  A file rewritten in place is not picked up again, so
-corrections to a day already processed go through a day rerun
-(:func:`tillframe.sources.writers.replace_partitions`).
+landing areas whose folders are delivered again need
+:mod:`tillframe.streaming.corrections`.
 """
 
 from __future__ import annotations
@@ -18,10 +18,6 @@ from tillframe.plans.layers import silver_sales
 from tillframe.schemas import RAW_SALES
 from tillframe.sources.files import CSV_READ
 
-# Streaming CSV reads one line per record; quoted multi-line fields are not
-# expected in landed sales files.
-_STREAM_CSV = {k: v for k, v in CSV_READ.items() if k != "multiLine"}
-
 
 def start_raw_sales_to_silver(spark: SparkSession, landing: str, silver: str, checkpoint: str,
                               available_now: bool = True, max_files_per_trigger: int | None = None,
@@ -32,7 +28,7 @@ def start_raw_sales_to_silver(spark: SparkSession, landing: str, silver: str, ch
     partitioned by purchase date.  With ``available_now`` the query processes
     everything landed so far, in batches, and stops.
     """
-    reader = spark.readStream.schema(RAW_SALES).options(**_STREAM_CSV).option(
+    reader = spark.readStream.schema(RAW_SALES).options(**CSV_READ).option(
         "recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
