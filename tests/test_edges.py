@@ -144,6 +144,15 @@ def test_deep_tree_keeps_whole_paths_and_visits_an_id_once(spark, tmp_path):
     assert out == {1: "A" * 300, 2: "A" * 300 + " > " + "B" * 300, 3: "A" * 300 + " > " + "B" * 300 + " > C"}
 
 
+def test_path_of_a_long_chain_takes_few_rounds(spark, tmp_path):
+    """1,000 nodes in a chain, beside a cycle and a node under it."""
+    nodes = spark.range(1000).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent_id"), F.col("id").cast("string").alias("name"))
+    cycle = spark.createDataFrame([(2000, 2001, "a"), (2001, 2000, "b"), (2002, 2000, "c")], "id long, parent_id long, name string")
+    out = hierarchy.hierarchy_paths(spark, nodes.union(cycle), str(tmp_path / "t"), sep="/")
+    assert {r.id: (r.depth, r.path) for r in out.collect()} == {n: (n, "/".join(map(str, range(n + 1)))) for n in range(1000)}
+    assert len(list((tmp_path / "t" / "done").glob("round=*"))) <= 12
+
+
 def test_feed_pages_until_not_found():
     from tillframe.sources.feed import fetch_day
     pages = [p for p, _ in fetch_day(lambda day, page: (200, "[]") if page <= 100_001 else (404, ""), "2022-01-01")]

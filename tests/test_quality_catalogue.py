@@ -127,29 +127,34 @@ def test_export_round_trip_of_bytes_and_padded_text(spark, tmp_path):
     assert rows[2].picture is None and rows[2].name is None and rows[2].active is False
 
 
-def test_clustered_files_cover_disjoint_client_ranges(spark, sf001):
+def test_clustered_files_are_skipped_by_client_and_by_date(spark, sf001):
+    """The ranges kept in some 64 files leave few for one client, and few for one week."""
+    import datetime as dt
     import glob
     import os
 
     import pyarrow.parquet as pq
     # At test size adaptive execution would merge all ranges into one file.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         df = layouts.cluster_purchases(spark, sf001)
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    path = df.inputFiles()[0]
-    folder = os.path.dirname(path.replace("file:", ""))
-    ranges = []
-    for f in glob.glob(os.path.join(folder, "*.parquet")):
-        meta = pq.ParquetFile(f).metadata
-        col = [i for i in range(meta.num_columns) if meta.schema.column(i).name == "client"][0]
-        stats = [meta.row_group(g).column(col).statistics for g in range(meta.num_row_groups)]
-        non_null = [s for s in stats if s is not None and s.has_min_max]
-        if non_null:
-            ranges.append((min(s.min for s in non_null), max(s.max for s in non_null)))
-    ranges.sort()
-    assert len(ranges) > 1
-    assert all(hi <= nxt_lo for (_, hi), (nxt_lo, _) in zip(ranges, ranges[1:]))
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    folder = os.path.dirname(df.inputFiles()[0].replace("file:", ""))
+    files = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(folder, "*.parquet"))]
+
+    def touched(column, low, high):
+        """Share of the files whose range of a column meets one from low to high."""
+        stats = [[m.row_group(g).column(m.schema.names.index(column)).statistics for g in range(m.num_row_groups)] for m in files]
+        return sum(any(s.has_min_max and s.min <= high and low <= s.max for s in some) for some in stats) / len(files)
+
+    rare = df.where("client IS NOT NULL").groupBy("client").count().orderBy("count", "client").limit(50).collect()
+    assert len(files) > 40
+    assert max(touched("client", r.client, r.client) for r in rare) < 0.35
+    assert max(touched("purchase_date", dt.date(2022, m, 1), dt.date(2022, m, 7)) for m in range(1, 13)) < 0.35
     one = df.filter(F.col("client") == "Maren Olvik").count()
     assert one == spark.read.parquet(sf001 + "/purchases.parquet").filter(F.col("client") == "Maren Olvik").count()

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OTHER = "other"
 
@@ -63,11 +64,34 @@ def read_month_range(df: DataFrame, date_col: str, part_col: str, first_day, las
             .filter(F.col(date_col).between(F.lit(lo), F.lit(hi))))
 
 
-def cluster(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Range-partition and sort by ``cols`` so each output file covers a narrow key range.
+def _in_order(df: DataFrame, col: str) -> Column:
+    """A number for each value of a column that grows with the value; long texts with one beginning share it."""
+    kind, value = df.schema[col].dataType, F.col(col)
+    if isinstance(kind, T.StringType):
+        return F.conv(F.rpad(F.hex(F.substring(F.encode(value, "utf-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
+    return (F.unix_date(value) if isinstance(kind, T.DateType) else value).cast("double")
 
-    Parquet keeps per-file and per-row-group min/max statistics, so a later
-    filter on the leading columns skips most files.
+
+def cluster(df: DataFrame, cols: list[str], bits: int = 6) -> DataFrame:
+    """Order rows so that a file covers a narrow range of every one of ``cols``, not only of the first.
+
+    Each column is cut into ``2 ** bits`` ranges with about as many rows each,
+    and the bits of a row's range numbers, taken from the columns in turn, give
+    its place.  Parquet keeps the smallest and largest value of each file, so a
+    later filter on any of the columns skips most files.  Values are texts,
+    dates or numbers; rows without one count as the smallest.
     """
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {c: _in_order(df, c) for c in cols}
+    steps = [k / (1 << bits) for k in range(1, 1 << bits)]
+    # One list of range bounds for each column passes through the Spark driver.
+    bounds = df.agg(*[F.percentile_approx(n, steps).alias(c) for c, n in numbers.items()]).first()
+    place = F.lit(0).cast("long")
+    for k, (col, number) in enumerate(numbers.items()):
+        above = F.size(F.filter(F.array(*[F.lit(b) for b in bounds[col] or []]).cast("array<double>"), lambda b: b < number))
+        cut = F.when(number.isNull(), 0).otherwise(above)
+        for bit in range(bits):
+            to = bit * len(cols) + len(cols) - 1 - k
+            place = place + F.shiftleft(F.shiftright(cut, bit).bitwiseAND(F.lit(1)).cast("long"), to)
+    # The columns themselves split a place that holds many rows.
+    order = [F.col("_place"), *[F.col(c).asc_nulls_first() for c in cols]]
+    return df.withColumn("_place", place).repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
