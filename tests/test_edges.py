@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,10 +56,11 @@ def test_replace_partitions_empties_chosen_day_and_keeps_others(spark, tmp_path)
 def test_batches_are_accepted_or_rejected_whole(spark, tmp_path):
     path = str(tmp_path / "sales")
     sch = "client string, price int"
-    spark.createDataFrame([("a", 1)], sch).write.parquet(path)
+    spark.createDataFrame([("a", 1, "start")], sch + ", batch string").write.partitionBy("batch").parquet(path)
     rows = spark.createDataFrame([("b", 0), ("c", None), ("d", 5), ("e", -1)], sch)
     batch = F.when(F.col("client") < "d", "m1").otherwise("m2")
-    maintenance.append_batches(path, str(tmp_path / "report"), rows, batch, F.col("price") < 0)
+    for _ in range(2):  # a repeated run appends nothing twice
+        maintenance.append_batches(path, str(tmp_path / "report"), rows, batch, F.col("price") < 0)
     report = spark.read.parquet(str(tmp_path / "report")).orderBy("batch").collect()
     assert [(r["batch"], r["accepted"], r["bad_rows"]) for r in report] == [("m1", True, 0), ("m2", False, 1)]
     assert sorted(r.client for r in spark.read.parquet(path).collect()) == ["a", "b", "c"]
@@ -69,12 +71,35 @@ def test_audit_ids_continue_across_batches(spark, tmp_path):
     b1 = spark.createDataFrame([("a", None, "x", 1), (None, None, "y", 2)], sch)
     b2 = spark.createDataFrame([("c", None, "z", 3)], sch)
     s, a = str(tmp_path / "s"), str(tmp_path / "a")
-    first = maintenance.record_sales(spark, s, a, b1, "2023-01-01 00:00:00").collect()
-    second = maintenance.record_sales(spark, s, a, b2, "2023-01-02 00:00:00").collect()
+    first = maintenance.record_sales(spark, s, a, b1, "2023-01-01 00:00:00", "1").collect()
+    second = maintenance.record_sales(spark, s, a, b2, "2023-01-02 00:00:00", "2").collect()
     assert sorted(r.audit_id for r in first) == [1, 2] and [r.audit_id for r in second] == [3]
     assert {r.log_description for r in first} == {"A new sale has been recorded for x by client a", None}
 
 
+def test_a_batch_is_recorded_once_however_often_it_is_tried(spark, tmp_path, monkeypatch):
+    """The first try fails between the sales and their audit rows."""
+    batch = spark.createDataFrame([("a", None, "x", 1), ("b", None, "y", 2)], "client string, purchase_date date, product string, price int")
+    s, a = str(tmp_path / "s"), str(tmp_path / "a")
+    with monkeypatch.context() as patched:
+        patched.setattr(maintenance, "audit_rows", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            maintenance.record_sales(spark, s, a, batch, "2023-01-01 00:00:00", "b1")
+    for _ in range(2):
+        found = maintenance.record_sales(spark, s, a, batch, "2023-01-01 00:00:00", "b1")
+        assert sorted(r.audit_id for r in found.collect()) == [1, 2]
+        assert spark.read.parquet(s).count() == spark.read.parquet(a).count() == 2
+
+
+def test_tables_of_a_release_switch_together(spark, tmp_path):
+    for version in (1, 2):
+        one = spark.createDataFrame([(version,)], "v int")
+        writers.publish_tables(spark, {"film": one, "copy": one}, str(tmp_path), "made_up_release")
+        assert {name: df.first().v for name, df in writers.read_release(spark, "made_up_release").items()} \
+            == {"film": version, "copy": version}
+    spark.sql("DROP TABLE made_up_release")
+
+
 def test_stamp_applies_even_without_value_change(spark):
     t0 = dt.datetime(2022, 1, 1, tzinfo=UTC)
     film = spark.createDataFrame([(1, Decimal("0.99"), t0), (2, Decimal("2.99"), t0)],

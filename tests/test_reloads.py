@@ -34,6 +34,20 @@ def test_reload_replaces_only_days_that_load(spark, tmp_path):
         assert feeds.read_raw_day(spark, raw, DAYS[1]).count() == 1
 
 
+def test_csv_days_are_published_again_alone(spark, tmp_path):
+    raw, stg, ledger, out = (str(tmp_path / name) for name in ("raw", "stg", "ledger", "published"))
+    feeds.run_daily(spark, DAYS[0], DAYS[1], feed({d: [[RECORD]] for d in DAYS}), raw, stg, ledger, "csv", out)
+
+    def stored(day):
+        folder = feeds.day_path(out, day)
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+    before = stored(DAYS[0])
+    assert feeds.reload_days(spark, [DAYS[1]], feed({DAYS[1]: [[RECORD] * 3]}), raw, stg, ledger, "csv", out) == {}
+    assert stored(DAYS[0]) == before
+    assert spark.read.option("header", True).csv(feeds.day_path(out, DAYS[1])).count() == 3
+
+
 def test_backfill_counts_nothing_for_a_day_that_became_empty(spark, tmp_path):
     raw, ledger = str(tmp_path / "raw"), str(tmp_path / "ledger")
     feeds.land_days(spark, DAYS[:1], feed({DAYS[0]: [[RECORD]]}), raw)

@@ -35,9 +35,13 @@ def test_newest_snapshot_is_chosen_by_date(spark, tmp_path):
     header = "Id,FirstName,LastName,Email,RegistrationDate,State"
     for d, n in [("2022-08-9", 1), ("2022-08-10", 2), ("notes", 3)]:
         _write_csv(str(root / d / "part.csv"), header, [f"{i},A,B,a{i}@x,2022-1-1,Ohio" for i in range(n)])
-    assert landing.newest_snapshot_dir(spark, str(root), parse_dump_date) == "2022-08-10"
+    assert landing.newest_snapshot_dirs(spark, str(root), parse_dump_date) == ["2022-08-10"]
     df = landing.read_newest_snapshot(spark, str(root), schemas.RAW_CUSTOMERS, parse_dump_date)
     assert df.count() == 2 and {r.dump_dir for r in df.collect()} == {"2022-08-10"}
+    for name in ("2022-09-1", "2022-09-01"):  # one date, written in two ways
+        _write_csv(str(root / name / "part.csv"), header, ["1,A,B,a@x,2022-1-1,Ohio"])
+    df = landing.read_newest_snapshot(spark, str(root), schemas.RAW_CUSTOMERS, parse_dump_date)
+    assert sorted(r.dump_dir for r in df.collect()) == ["2022-09-01", "2022-09-1"]
 
 
 def test_json_pages_skip_other_files_and_fail_on_bad_records(spark, tmp_path):

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillframe.functions.dates import utc_timestamp
+from tillframe.sources import writers
+from tillframe.sources.tables import path_or_none
 
 
 def purge_before(df: DataFrame, col: str, cutoff) -> DataFrame:
@@ -154,33 +156,36 @@ def append_batches(table_path: str, report_path: str, rows: DataFrame, batch: Co
     """Append ``rows`` to a stored table, each of their batches accepted or rejected whole.
 
     ``batch`` names a row's batch and ``rule`` is true for a bad row; one bad
-    row rejects its batch.  All batches are checked in one pass, the outcome is
-    stored at ``report_path``, a new folder, and the accepted ones are appended
-    in one write.  Returns the report: ``batch, accepted, bad_rows``.
+    row rejects its batch.  All batches are checked in one pass, the outcome
+    replaces the report at ``report_path``, and the accepted ones are written in
+    one job.  The table is partitioned by ``batch``, and a batch replaces its
+    own partition, so a repeated run appends nothing twice.  Returns the
+    report: ``batch, accepted, bad_rows``.
     """
-    named = rows.withColumn("_batch", batch)
-    (named.groupBy(F.col("_batch").alias("batch")).agg(F.count_if(rule).alias("bad_rows"))
-     .select("batch", (F.col("bad_rows") == 0).alias("accepted"), "bad_rows").write.parquet(report_path))
+    named = rows.withColumn("batch", batch)
+    (named.groupBy("batch").agg(F.count_if(rule).alias("bad_rows"))
+     .select("batch", (F.col("bad_rows") == 0).alias("accepted"), "bad_rows").write.mode("overwrite").parquet(report_path))
     report = rows.sparkSession.read.parquet(report_path)
-    accepted = named.join(report.where("accepted"), F.col("_batch").eqNullSafe(F.col("batch")), "left_semi")
-    accepted.drop("_batch").write.mode("append").parquet(table_path)
+    accepted = report.where("accepted").select(F.col("batch").alias("_accepted"))
+    writers.overwrite_partitions(named.join(accepted, F.col("batch").eqNullSafe(F.col("_accepted")), "left_semi"),
+                                 table_path, "batch")
     return report
 
 
-def record_sales(spark, sales_path: str, audit_path: str, batch: DataFrame, at) -> DataFrame:
-    """Append a batch to the sales table and one audit row per sale to the audit log.
+def record_sales(spark, sales_path: str, audit_path: str, batch: DataFrame, at, batch_id: str) -> DataFrame:
+    """Add a batch to the sales table and one audit row per sale to the audit log.
 
-    Audit ids continue after the largest id already in the log.  Returns the
-    audit rows written for this batch.
+    Both tables are partitioned by ``batch_id``.  Audit ids continue after the
+    largest id of the log.  A batch whose audit rows are stored is complete,
+    and recording it again changes nothing; one that was cut short before that
+    replaces its own sales.  Returns the batch's audit rows.
     """
-    from tillframe.sources.tables import path_missing
-    try:
-        last = spark.read.parquet(audit_path).agg(F.max("audit_id")).first()[0] or 0
-    except Exception as exc:
-        if not path_missing(exc):
-            raise
-        last = 0
-    batch.write.mode("append").parquet(sales_path)
-    rows = audit_rows(batch, at, last + 1)
-    rows.write.mode("append").parquet(audit_path)
-    return spark.read.parquet(audit_path).filter(F.col("audit_id") > last)
+    logged = path_or_none(spark, audit_path)
+    own = None if logged is None else logged.where(F.col("batch_id").cast("string") == batch_id)
+    if own is None or own.isEmpty():
+        last = 0 if logged is None else logged.agg(F.max("audit_id")).first()[0] or 0
+        name = F.lit(batch_id)
+        writers.overwrite_partitions(batch.withColumn("batch_id", name), sales_path, "batch_id")
+        writers.overwrite_partitions(audit_rows(batch, at, last + 1).withColumn("batch_id", name), audit_path, "batch_id")
+        own = spark.read.parquet(audit_path).where(F.col("batch_id").cast("string") == batch_id)
+    return own.drop("batch_id")

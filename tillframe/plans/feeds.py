@@ -104,6 +104,12 @@ def _record_days(spark: SparkSession, ledger: str, counts: list[tuple[str, int]]
     spark.createDataFrame(rows, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
 
 
+def _stage_day(spark: SparkSession, day: str, raw_root: str, stg_root: str, stage: str, publish_root: str | None) -> int:
+    if stage == "avro":
+        return stage_day_avro(spark, day, raw_root, stg_root)
+    return stage_day_csv(spark, day, raw_root, stg_root, publish_root)
+
+
 def run_daily(spark: SparkSession, start, end, fetch: feed.Fetch, raw_root: str, stg_root: str,
               ledger: str, stage: str = "avro", publish_root: str | None = None) -> list[str]:
     """Load each day of ``[start, end]`` not in the ledger, one at a time in date order.
@@ -119,19 +125,16 @@ def run_daily(spark: SparkSession, start, end, fetch: feed.Fetch, raw_root: str,
         if day in done:
             continue
         land_days(spark, [day], fetch, raw_root)
-        if stage == "avro":
-            n = stage_day_avro(spark, day, raw_root, stg_root)
-        else:
-            n = stage_day_csv(spark, day, raw_root, stg_root, publish_root)
-        _record_days(spark, ledger, [(day, n)], run_id)
+        _record_days(spark, ledger, [(day, _stage_day(spark, day, raw_root, stg_root, stage, publish_root))], run_id)
         loaded.append(day)
     return loaded
 
 
 def reload_days(spark: SparkSession, days: list[str], fetch: feed.Fetch, raw_root: str, stg_root: str,
-                ledger: str) -> dict[str, str]:
+                ledger: str, stage: str = "avro", publish_root: str | None = None) -> dict[str, str]:
     """Load ``days`` again, whether loaded before or not; other days stay as they are.
 
+    ``stage`` and ``publish_root`` are those of the daily load.
     A day that cannot be loaded keeps its staged records and does not stop the
     others.  Returns the failed days with their errors, and logs them.
     """
@@ -139,7 +142,7 @@ def reload_days(spark: SparkSession, days: list[str], fetch: feed.Fetch, raw_roo
     for day in days:
         try:
             land_days(spark, [day], fetch, raw_root)
-            _record_days(spark, ledger, [(day, stage_day_avro(spark, day, raw_root, stg_root))], run_id)
+            _record_days(spark, ledger, [(day, _stage_day(spark, day, raw_root, stg_root, stage, publish_root))], run_id)
         except (PySparkException, feed.FeedError) as exc:
             failed[day] = str(exc)
             logging.getLogger(__name__).warning("%s was not loaded again: %s", day, exc)

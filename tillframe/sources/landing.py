@@ -28,27 +28,27 @@ def read_landed(spark: SparkSession, root: str, schema: T.StructType, fmt: str =
                      F.regexp_extract(path, _FOLDER, 1).alias("landing_dir"))
 
 
-def newest_snapshot_dir(spark: SparkSession, root: str, folder_date) -> str:
-    """Name of the sub-folder of ``root`` whose name is the latest date.
+def newest_snapshot_dirs(spark: SparkSession, root: str, folder_date) -> list[str]:
+    """Names of the sub-folders of ``root`` with the latest date, of which there can be several.
 
     ``folder_date`` maps a folder-name column to a date column (NULL for
     names that are not dates).  Only file paths are listed - file contents
-    are not read - and the one winning name is returned to the Spark driver.
+    are not read - and the names found are returned to the Spark driver.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
              .select(F.regexp_extract("path", _FOLDER, 1).alias("dir")).distinct())
     dated = files.withColumn("_date", folder_date(F.col("dir"))).filter(F.col("_date").isNotNull())
-    newest = dated.agg(F.max_by("dir", "_date").alias("dir")).first()["dir"]
+    newest = dated.groupBy("_date").agg(F.array_sort(F.collect_set("dir")).alias("dirs")).orderBy(F.desc("_date")).first()
     if newest is None:
         raise ValueError(f"no folder under {root} is named by a date")
-    return newest
+    return newest["dirs"]
 
 
 def read_newest_snapshot(spark: SparkSession, root: str, schema: T.StructType, folder_date,
                          fmt: str = "csv", options: dict | None = None) -> DataFrame:
-    """Rows of the newest snapshot folder only, with ``dump_dir`` set to its name."""
-    newest = newest_snapshot_dir(spark, root, folder_date)
+    """Rows of the newest snapshot only, with ``dump_dir`` set to the name of their folder."""
     opts = dict(CSV_READ) if fmt == "csv" else {}
     opts.update(options or {})
-    return (spark.read.schema(schema).options(**opts).format(fmt).load(f"{root.rstrip('/')}/{newest}")
-            .withColumn("dump_dir", F.lit(newest)))
+    paths = [f"{root.rstrip('/')}/{d}" for d in newest_snapshot_dirs(spark, root, folder_date)]
+    return (spark.read.schema(schema).options(**opts).format(fmt).load(paths)
+            .withColumn("dump_dir", F.regexp_extract("_metadata.file_path", _FOLDER, 1)))

@@ -30,3 +30,13 @@ def path_missing(exc: Exception) -> bool:
     """Whether a read failed only because its path does not exist yet."""
     from pyspark.errors import AnalysisException
     return isinstance(exc, AnalysisException) and "PATH_NOT_FOUND" in str(exc)
+
+
+def path_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if path_missing(exc):
+            return None
+        raise

@@ -140,17 +140,24 @@ def _point_table(spark, table: str, location: str) -> None:
         spark.catalog.createTable(table, path=location, source="parquet")
 
 
-def publish_tables(spark, tables: dict[str, DataFrame], version_root: str) -> None:
-    """Write several tables as one new version, then switch them all.
+def publish_tables(spark, tables: dict[str, DataFrame], version_root: str, release: str) -> None:
+    """Write several tables as one new version, which readers find through the catalog entry ``release``.
 
-    Every table is written before any catalog entry moves, so a failed write
-    leaves all of them on their previous version.
+    The entry names a small table with the path of each table.  It moves in
+    one step after everything is written, so :func:`read_release` gives tables
+    of one version, never a mix.
     """
     location = f"{version_root.rstrip('/')}/{uuid.uuid4().hex}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{location}/{name}")
-    for name in tables:
-        _point_table(spark, name, f"{location}/{name}")
+    contents = spark.createDataFrame([(name, f"{location}/{name}") for name in tables], "name string, path string")
+    contents.write.parquet(f"{location}/release")
+    _point_table(spark, release, f"{location}/release")
+
+
+def read_release(spark, release: str) -> dict[str, DataFrame]:
+    """All tables of the version that ``release`` stands for now, by name."""
+    return {r["name"]: spark.read.parquet(r["path"]) for r in spark.table(release).collect()}
 
 
 def replace_partitions(spark, df: DataFrame, path: str, col: str, values: list[str],
