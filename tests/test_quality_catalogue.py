@@ -127,6 +127,12 @@ def test_export_round_trip_of_bytes_and_padded_text(spark, tmp_path):
     assert rows[2].picture is None and rows[2].name is None and rows[2].active is False
 
 
+def test_constraint_report_reads_each_table_once(spark, sf001):
+    plan = quality.constraint_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    tables = len(quality.quality.RENTAL_NOT_NULL)
+    assert plan.count("FileScan parquet") == tables
+
+
 def test_clustered_files_are_skipped_by_client_and_by_date(spark, sf001):
     """The ranges kept in some 64 files leave few for one client, and few for one week."""
     import datetime as dt

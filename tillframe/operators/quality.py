@@ -8,9 +8,11 @@ a count of them; nothing is enforced row by row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillframe.schemas import MPAA_RATINGS, RELEASE_YEAR_RANGE
 
@@ -100,16 +102,10 @@ def null_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def duplicate_key_count(df: DataFrame, key: list[str]) -> DataFrame:
-    """``violations``: how many rows without a NULL key part share their key with another row."""
-    return (df.dropna(subset=key).groupBy(*key).count().filter(F.col("count") > 1)
-            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations")))
-
-
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent."""
-    keys = parent.select(F.col(parent_column).alias(column))
-    return child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+def _key(df: DataFrame, cols: list[str]) -> str:
+    """SQL for the values of key columns as texts that are equal where the values are."""
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    return f"array({', '.join(f'string(unix_micros(`{c}`))' if c in times else f'string(`{c}`)' for c in cols)})"
 
 
 def constraint_report(tables: dict[str, DataFrame],
@@ -120,39 +116,51 @@ def constraint_report(tables: dict[str, DataFrame],
                       domains: list[Domain] = RENTAL_DOMAINS) -> DataFrame:
     """``table_name, rule, violations`` for every rule, zero counts included.
 
-    Row rules (required columns and domains) of a table are counted in one
-    aggregate pass over it; key rules aggregate per key; reference rules are
-    anti-joins against the parent's keys.
+    Every table is read once and all rules share one shuffle: a row sends, for
+    each rule it takes part in, the rule's number and its key, and for a
+    reference both sides send.  A rule on keys counts the rows without a NULL
+    key part that share their key; a reference, those whose key no parent sent;
+    a rule on single rows, the rows that break it.
     """
-    parts: list[DataFrame] = []
-    for table in sorted(set(not_null) | {d.table for d in domains}):
-        counts = [(_rule("not_null", [c]), F.count_if(F.col(c).isNull()))
-                  for c in not_null.get(table, [])]
-        counts += [(_rule("domain", [d.column]), F.count_if(d.broken()))
-                   for d in domains if d.table == table]
-        if not counts:
-            continue
-        row = tables[table].agg(*[F.coalesce(e, F.lit(0)).cast("bigint").alias(f"c{i}")
-                                  for i, (_, e) in enumerate(counts)])
-        pairs = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(f"c{i}").alias("violations"))
-                          for i, (r, _) in enumerate(counts)])
-        parts.append(row.select(F.lit(table).alias("table_name"), F.inline(pairs)))
+    rules: list[tuple[str, str, str]] = []  # table, kind of check and name of each rule
+    sent: dict[str, list[Column]] = {table: [] for table in tables}
+
+    def sends(key: str = "CAST(NULL AS ARRAY<STRING>)", parent: bool = False) -> str:
+        return f"struct({len(rules)} AS number, {key} AS key, {int(not parent)}L AS rows, {parent} AS parent)"
+
+    def send_key(table: str, cols: list[str], parent: bool = False) -> None:
+        complete = " AND ".join(f"`{c}` IS NOT NULL" for c in cols)
+        sent[table].append(F.expr(f"IF({complete}, {sends(_key(tables[table], cols), parent)}, NULL)"))
+
+    for table, cols in not_null.items():
+        for c in cols:
+            sent[table].append(F.expr(f"IF(`{c}` IS NULL, {sends()}, NULL)"))
+            rules.append((table, "row", _rule("not_null", [c])))
+    for d in domains:
+        sent[d.table].append(F.when(d.broken(), F.expr(sends())))
+        rules.append((d.table, "row", _rule("domain", [d.column])))
     keys = [("primary_key", t, k) for t, k in primary_keys.items()]
     keys += [("unique", t, k) for t, ks in unique_keys.items() for k in ks]
     for kind, table, key in keys:
-        n = duplicate_key_count(tables[table], key)
-        parts.append(n.select(F.lit(table).alias("table_name"), F.lit(_rule(kind, key)).alias("rule"),
-                              "violations"))
+        send_key(table, key)
+        rules.append((table, "key", _rule(kind, key)))
     for fk in foreign_keys:
-        n = (orphan_rows(tables[fk.table].select(fk.column), fk.column,
-                         tables[fk.parent], fk.parent_column)
-             .agg(F.count(F.lit(1)).alias("violations")))
-        parts.append(n.select(F.lit(fk.table).alias("table_name"),
-                              F.lit(_rule("foreign_key", [fk.column])).alias("rule"), "violations"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        send_key(fk.table, [fk.column])
+        send_key(fk.parent, [fk.parent_column], parent=True)
+        rules.append((fk.table, "reference", _rule("foreign_key", [fk.column])))
+
+    rows = reduce(DataFrame.unionByName, [
+        tables[table].select(F.inline(F.array_compact(F.array(*parts)))) for table, parts in sent.items() if parts])
+    per_key = rows.groupBy("number", "key").agg(F.sum("rows").alias("rows"), F.max("parent").alias("parent"))
+    numbered = rows.sparkSession.createDataFrame(
+        [(n, *rule) for n, rule in enumerate(rules)], "number int, table_name string, kind string, rule string")
+    broken = (F.when(F.col("kind") == "key", F.when(F.col("rows") > 1, F.col("rows")))
+              .when(F.col("kind") == "reference", F.when(~F.col("parent"), F.col("rows"))).otherwise(F.col("rows")))
+    # One row for each rule: its size does not depend on the tables.
+    counts = (per_key.join(F.broadcast(numbered.select("number", "kind")), "number")
+              .groupBy("number").agg(F.sum(broken).alias("violations")))
+    return numbered.join(counts, "number", "left").select(
+        "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
 def film_domain_violations(film: DataFrame, domains: list[Domain] = RENTAL_DOMAINS) -> DataFrame:
