@@ -1,12 +1,18 @@
-"""Scoring texts with a probabilistic suffix tree of their letters.
-
-The tree predicts a word's next letter from the letters before it.  It keeps
-a longer context only where the next letters after it differ enough from those
-after its shorter suffix.  The longest context of all is a whole word, counted
-over all texts and over those of the same kind, told by their commonest longer
-word; a word's letters decide where those counts have nothing to say.  Counts
-never leave the task that owns a word: documents send it how often they use the
-word, and get back sums.
+"""Scoring texts with a probabilistic suffix tree of words, whose unseen words are spelled out.
+
+The tree predicts each word, and the end of the text, from the words before
+it: from the longest of two, one or no preceding words that the training texts
+hold, smoothed with the shorter ones.  Words that come earlier are told apart
+less finely, by classes of their hash, so that the numbers of tokens after each
+context fit in a small table at any corpus size.  What follows them is counted
+for each word, in the one task that owns the word: documents send it the
+contexts in which they use the word, and get back sums.
+
+A word's letters decide where those counts have nothing to say.  They have a
+suffix tree too, which keeps a longer context only where the next letters
+differ enough from those after its shorter suffix.
+
+All weights are fixed, so the probabilities of all texts add up to no more than 1.
 """
 
 from __future__ import annotations
@@ -21,18 +27,19 @@ from pyspark.sql import functions as F
 
 from tillframe.llm.cells import cell_count
 from tillframe.llm.spelling import distinct_words, word_grams
-from tillframe.llm.text import slices, span_hasher, words
+from tillframe.llm.text import Texts, slices, span_hasher, words
 from tillframe.llm.toxicity import held_out
 from tillframe.sources.tables import read_table
 from tillframe.storage import checkpoint_root
 
-DEPTH = 5  # letters of the longest context
-LEAST_SHARE = 2e-7  # of all letters, that a gram must make up; bounds the tree at any corpus size
+DEPTH = 5  # letters of the longest context in a word
+LEAST_SHARE = 2e-7  # of all letters, that a gram must make up; bounds the tree of letters, not that of words
 LEAST_GAIN = 3.0  # nats by which a context must beat its suffix on the training texts
 SMOOTHING = 2.0  # letters' worth of trust in the shorter context
-KINDS = 16  # of texts
-OTHER_KINDS, LETTERS = 0.2, 0.4  # trust in all texts against those of a kind, and in letters against both
+BEFORE_BITS, EARLIER_BITS = 15, 5  # classes of the word before, and of the one before that
+LETTERS, NO_WORD, ONE_WORD = 0.4, 0.6, 0.8  # trust in the letters, in no word before, and in one, against the next longer
 SLICE = 4 << 20
+CELLS = 2  # for each cell of other operators, as every token sends its context
 _END = np.array([10], np.uint8)  # the token that closes a text; no word holds a line feed
 _END_HASH = span_hasher(_END)(np.zeros(1, int), np.ones(1, int))[0]
 
@@ -46,23 +53,48 @@ class SuffixTree(NamedTuple):
     counts: list[np.ndarray]
 
 
-def _text_kinds(hashes: np.ndarray, sizes: np.ndarray, word: np.ndarray, user: np.ndarray, times: np.ndarray,
-                n: int) -> np.ndarray:
-    """The kind of each text: a hash of its commonest word of three bytes or more, 0 without one."""
-    long = sizes[word] > 2
-    word, user, times = word[long], user[long], times[long]
-    order = np.lexsort((hashes[word], times, user))
-    last = order[np.flatnonzero(np.diff(user[order], append=n))]
-    out = np.zeros(n, np.uint8)
-    out[user[last]] = (hashes[word[last]] >> np.uint64(8)) % np.uint64(KINDS)
-    return out
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and context of each token: the words of each text, then its end.
+
+    A context holds the class of the token before in its higher bits.  A text begins after an end.
+    """
+    found = words(texts)
+    n = len(texts.offsets) - 1
+    size = np.diff(found.bounds)
+    owner = np.repeat(np.arange(n), size + 1)
+    hashes = np.full(len(owner), _END_HASH)
+    hashes[np.arange(len(found.hashes)) + np.repeat(np.arange(n), size)] = found.hashes
+    before = np.concatenate([[_END_HASH], hashes[:-1]])
+    earlier = np.concatenate([[_END_HASH], before[:-1]])
+    earlier[found.bounds[:-1] + np.arange(n)] = _END_HASH
+    context = ((before & np.uint64((1 << BEFORE_BITS) - 1)) << np.uint64(EARLIER_BITS)
+               | earlier >> np.uint64(BEFORE_BITS) & np.uint64((1 << EARLIER_BITS) - 1))
+    return hashes, owner, context.astype(np.int64)
+
+
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << BEFORE_BITS + EARLIER_BITS, np.int64)
+    for batch in batches:
+        for texts in slices(batch.column("text"), SLICE):
+            total += np.bincount(_tokens(texts)[2], minlength=len(total))
+    parts = total.reshape(1 << EARLIER_BITS, -1)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)),
+                                      pa.array([part.tobytes() for part in parts], pa.binary())], ["part", "counts"])
+
+
+def _add_counts(part: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(v.as_buffer(), np.int64) for v in part["counts"]], axis=0)
+    return pa.table({"part": part["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
 
-def _word_uses(found, inverse: np.ndarray, size: int, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word, text and times for each word of each text, in order of words; the last word ends each text."""
-    uses = np.concatenate([inverse * n + np.repeat(np.arange(n), np.diff(found.bounds)), (size - 1) * n + np.arange(n)])
-    uses, times = np.unique(uses, return_counts=True)
-    return *np.divmod(uses, n), times
+def context_sizes(texts: DataFrame) -> np.ndarray:
+    """Number of tokens after each context in the column ``text``; the table's size is fixed."""
+    schema = "part int, counts binary"
+    counted = texts.select("text").mapInArrow(_count_contexts, schema).groupBy("part").applyInArrow(_add_counts, schema)
+    total = np.zeros((1 << EARLIER_BITS, 1 << BEFORE_BITS), np.int64)
+    for part, counts in counted.collect():
+        total[part] = np.frombuffer(counts, np.int64)
+    return total.reshape(-1)
 
 
 def _count(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -111,110 +143,120 @@ def word_scores(tree: SuffixTree, letters: np.ndarray, starts: np.ndarray, ends:
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counted grams; the tokens of each kind of text have a negative number instead."""
     for batch in batches:
         for texts in slices(batch.column("text"), SLICE):
-            found = words(texts)
-            letters, starts, ends, inverse = distinct_words(texts, found)
-            n = len(texts.offsets) - 1
-            letters = np.concatenate([letters, _END])
-            starts, ends = np.append(starts, len(letters) - 1), np.append(ends, len(letters))
-            word, user, times = _word_uses(found, inverse, len(starts), n)
-            kind = _text_kinds(np.append(np.unique(found.hashes), _END_HASH), ends - starts, word, user, times, n)
-            tokens = np.bincount(kind[user], times, KINDS)
+            letters, starts, ends, inverse = distinct_words(texts, words(texts))
             grams, owner = word_grams(letters, starts, ends, DEPTH + 1)
-            found_grams, where = np.unique(grams, return_inverse=True)
-            counts = np.bincount(where, np.bincount(word, times)[owner])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([found_grams.view(np.int64), -1 - np.arange(KINDS)])),
-                 pa.array(np.concatenate([counts, tokens]).astype(np.int64))], ["gram", "n"])
+            found, where = np.unique(grams, return_inverse=True)
+            counts = np.bincount(where, np.bincount(inverse, minlength=len(starts))[owner], len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts.astype(np.int64))], ["gram", "n"])
 
 
-def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, np.ndarray]:
-    """Learn from every text of the column ``text``: the tree, and the tokens in each kind of text.
-
-    Null counts as empty.
-    """
+def fit_letters(texts: DataFrame) -> SuffixTree:
+    """Learn how words are spelled from every text of the column ``text``; null counts as empty."""
     counted = (texts.select("text").mapInArrow(_learn, "gram long, n long")
                .groupBy("gram").agg(F.sum("n").alias("n")).checkpoint())
-    tokens = np.zeros(KINDS)
-    for gram, n in counted.where("gram < 0").collect():
-        tokens[-1 - gram] = n
-    counted = counted.where("gram >= 0")
     total = counted.agg(F.sum("n")).first()[0] or 0
     # At most 1 / LEAST_SHARE grams can have that share each.
     kept = counted.where(F.col("n") >= max(1.0, LEAST_SHARE * total)).toArrow()
-    return grow_tree(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy().astype(float)), tokens
+    return grow_tree(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy().astype(float))
+
+
+_SENT = {"docs": np.int64, "learned": np.uint8, "hashes": np.uint64, "sizes": np.uint32, "letters": np.uint8,
+         "users": np.uint32, "user": np.uint16, "context": np.uint8}
 
 
 def _send(cells: int):
-    """For each cell and slice of documents: the slice's words there, and how often each document has them."""
+    """For each cell and slice of documents: the slice's words there, and each use of them with its context.
+
+    Only a slice's first message names its documents.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc = batch.column("doc").to_numpy()
             learned = batch.column("learned").to_numpy(zero_copy_only=False)
             for texts in slices(batch.column("text"), SLICE):
-                found = words(texts)
-                letters, starts, ends, inverse = distinct_words(texts, found)
-                n, size = len(texts.offsets) - 1, len(starts) + 1
-                letters = np.concatenate([letters, _END])
-                starts, ends = np.append(starts, len(letters) - 1), np.append(ends, len(letters))
-                hashes = np.append(np.unique(found.hashes), _END_HASH)
-                word, user, times = _word_uses(found, inverse, size, n)
-                kind = _text_kinds(hashes, ends - starts, word, user, times, n)
-                cell = ((hashes >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
-                own = slice(texts.first, texts.first + n)
-                for c in np.unique(cell).tolist():
-                    mine, used = np.flatnonzero(cell == c), cell[word] == c
-                    size_of = (ends - starts)[mine]
-                    at = np.repeat(starts[mine] - np.cumsum(size_of) + size_of, size_of) + np.arange(size_of.sum())
-                    columns = (doc[own], learned[own].astype(np.uint8), kind, hashes[mine], size_of.astype(np.uint32), letters[at],
-                               np.bincount(word[used], minlength=size)[mine].astype(np.uint32),
-                               user[used].astype(np.uint32), times[used].astype(np.uint32))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([c], pa.int32()), pa.array([int(doc[own][0])], pa.int64()),
-                         *(pa.array([x.tobytes()], pa.binary()) for x in columns)], ["cell", "slice", *_SENT])
+                for first in range(0, len(texts.offsets) - 1, 1 << 16):  # a use names its document in 16 bits
+                    offsets = texts.offsets[first:first + (1 << 16) + 1]
+                    part = Texts(texts.first + first, texts.data[offsets[0]:offsets[-1]], offsets - offsets[0])
+                    yield from _messages(part, doc[part.first:][:len(offsets) - 1],
+                                         learned[part.first:][:len(offsets) - 1], cells)
     return run
 
 
-_SENT = {"docs": np.int64, "learned": np.uint8, "kind": np.uint8, "hashes": np.uint64, "sizes": np.uint32, "letters": np.uint8,
-         "users": np.uint32, "user": np.uint32, "times": np.uint32}
-
-
-def _weigh(tree: SuffixTree, tokens: np.ndarray):
-    """Count each word of a cell over all documents, score it, and sum both for each document."""
+def _messages(texts: Texts, docs: np.ndarray, learned: np.ndarray, cells: int) -> Iterator[pa.RecordBatch]:
+    letters, starts, ends, _ = distinct_words(texts, words(texts))
+    hashes, owner, context = _tokens(texts)
+    kinds, word = np.unique(hashes, return_inverse=True)
+    end = np.searchsorted(kinds, _END_HASH)
+    starts, ends = np.insert(starts, end, len(letters)), np.insert(ends, end, len(letters) + 1)
+    letters = np.concatenate([letters, _END])
+    cell = ((kinds >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
+    by_cell = np.argsort(cell[word] * len(kinds) + word, kind="stable")
+    word, owner, context = word[by_cell], owner[by_cell], context[by_cell]
+    present, used = np.unique(cell[word], return_index=True)
+    for c, a, b in zip(present.tolist(), used, [*used[1:], len(word)]):
+        mine = np.flatnonzero(cell == c)
+        size = (ends - starts)[mine]
+        at = np.repeat(starts[mine] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        sent = (docs if not a else docs[:0], np.packbits(learned), kinds[mine], size, letters[at],
+                np.bincount(word[a:b], minlength=len(kinds))[mine], owner[a:b],
+                context[a:b].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([c], pa.int32()), pa.array([int(docs[0])], pa.int64()),
+             *(pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(sent, _SENT.values()))],
+            ["cell", "slice", *_SENT])
+
+
+def _run_sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of the values with an equal key; equal keys stand together."""
+    begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return np.repeat(np.add.reduceat(values, begins), np.diff(begins, append=len(keys)))
+
+
+def _weigh(tree: SuffixTree, after: np.ndarray):
+    """Count what stands before each word of a cell, score each use, and sum up for each document."""
     def run(cell: pa.Table) -> pa.Table:
         sent = {name: [np.frombuffer(v.as_buffer(), kind) for v in cell[name]] for name, kind in _SENT.items()}
         kinds, first, where = np.unique(np.concatenate(sent["hashes"]), return_index=True, return_inverse=True)
-        bounds = np.cumsum([0, *map(len, sent["hashes"])])
         sizes = np.concatenate(sent["sizes"]).astype(np.int64)
         starts = (np.cumsum(sizes) - sizes)[first]
         spelled = 10 ** word_scores(tree, np.concatenate(sent["letters"]), starts, starts + sizes[first])
-        uses = [np.repeat(where[a:b], n) for a, b, n in zip(bounds[:-1], bounds[1:], sent["users"])]
-        by_kind = np.zeros(len(kinds) * KINDS)
-        for word, learned, kind, user, times in zip(uses, *(sent[c] for c in ("learned", "kind", "user", "times"))):
-            np.add.at(by_kind, word * KINDS + kind[user], times * learned[user])
-        by_kind = by_kind.reshape(-1, KINDS)
-        known = by_kind.sum(axis=1)
-        anywhere = (1 - LETTERS) * known / max(tokens.sum(), 1) + LETTERS * spelled
-        sums = []
-        for word, docs, kind, user, times in zip(uses, *(sent[c] for c in ("docs", "kind", "user", "times"))):
-            own = by_kind[word, kind[user]] / np.maximum(tokens[kind[user]], 1)
-            score = np.log10((1 - OTHER_KINDS) * own + OTHER_KINDS * anywhere[word])
-            sums.append(np.stack([np.bincount(user, times * x, len(docs)) for x in
-                                  (np.ones(len(word)), known[word] > 0, np.log10(known[word] + 1), score)]).tobytes())
-        # The cell's own totals stand in its first row.
-        only = np.arange(len(sums)) == 0
-        return pa.table({"slice": cell["slice"], "docs": cell["docs"], "sums": pa.array(sums, pa.binary()),
-                         "tokens": np.where(only, int(known.sum()), 0), "kinds": np.where(only, int((known > 0).sum()), 0)})
+        word = np.repeat(where, np.concatenate(sent["users"]))
+        context = np.concatenate(sent["context"]).reshape(-1, 3).astype(np.int64) @ np.array([1, 1 << 8, 1 << 16])
+        learned = np.concatenate([np.unpackbits(bits)[user] for bits, user in zip(sent["learned"], sent["user"])]).astype(np.int64)
+        # Sorted so, the uses of a word after one context stand together, within those after its suffix.
+        key = word << BEFORE_BITS + EARLIER_BITS | context
+        order = np.argsort(key)
+        key, n = key[order], learned[order]
+        known = _run_sums(key >> BEFORE_BITS + EARLIER_BITS, n)
+        chance = (1 - LETTERS) * known / max(after.sum(), 1) + LETTERS * spelled[word[order]]
+        shorter = after.reshape(-1, 1 << EARLIER_BITS).sum(axis=1)
+        for drop, sizes_after, trust in ((EARLIER_BITS, shorter, NO_WORD), (0, after, ONE_WORD)):
+            total = sizes_after[context[order] >> drop]
+            seen = _run_sums(key >> drop, n)
+            chance = np.where(total > 0, (1 - trust) * seen / np.maximum(total, 1) + trust * chance, chance)
+        back = np.empty((3, len(key)))
+        back[:, order] = known > 0, np.log10(known + 1), np.log10(chance)
+        users, sums, a = [], [], 0
+        for user in sent["user"]:
+            b = a + len(user)
+            own = np.unique(user)
+            users.append(own.tobytes())
+            sums.append(np.stack([np.bincount(user, x)[own] for x in (np.ones(b - a), *back[:, a:b])]).tobytes())
+            a = b
+        only = np.arange(len(sums)) == 0  # the cell's own total stands in its first row
+        seen = np.bincount(word, learned) > 0
+        return pa.table({"slice": cell["slice"], "docs": cell["docs"], "users": pa.array(users, pa.binary()),
+                         "sums": pa.array(sums, pa.binary()), "kinds": np.where(only, int(seen.sum()), 0)})
     return run
 
 
 def _gather(part: pa.Table) -> pa.Table:
-    docs, where = np.unique(np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in part["docs"]]),
-                            return_inverse=True)
+    docs = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in part["docs"]])
+    users = np.concatenate([np.frombuffer(v.as_buffer(), np.uint16) for v in part["users"]])
     sums = np.concatenate([np.frombuffer(v.as_buffer(), float).reshape(4, -1) for v in part["sums"]], axis=1)
-    tokens, known, base, score = (np.bincount(where, s) for s in sums)
+    tokens, known, base, score = (np.bincount(users, s, len(docs)) for s in sums)
     return pa.table({"doc": docs, "n_tokens": np.rint(tokens).astype(np.int64),
                      "n_known": np.rint(known).astype(np.int64), "base": base, "score": score})
 
@@ -224,7 +266,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
 
     Tokens are a text's words (runs without white space, A-Z lower-cased) and
     one end.  The model learns from the documents where ``learns`` holds.
-    ``score`` is the model's log10 probability of the text given its kind, ``base_score``
+    ``score`` is the model's log10 probability of the text, ``base_score``
     that of single token counts with one added, ``n_known`` the number of
     tokens that occur in the training texts and ``train_tokens`` their size.
     Null texts are empty.  Ids are unique 64-bit integers.
@@ -232,12 +274,13 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"),
                        F.coalesce(learns, F.lit(False)).alias("learned"))
-    tree, tokens_by_kind = fit_suffix_tree(rows.where("learned"))
-    cells = cell_count(rows, "text")
+    after = context_sizes(rows.where("learned"))
+    cells = CELLS * cell_count(rows, "text")
     sent = rows.mapInArrow(_send(cells), "cell int, slice long, " + ", ".join(f"{c} binary" for c in _SENT))
     weighed = sent.groupBy("cell").applyInArrow(
-        _weigh(tree, tokens_by_kind), "slice long, docs binary, sums binary, tokens long, kinds long").checkpoint()
-    tokens, kinds = weighed.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+        _weigh(fit_letters(rows.where("learned")), after),
+        "slice long, docs binary, users binary, sums binary, kinds long").checkpoint()
+    tokens, kinds = int(after.sum()), weighed.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     out = weighed.groupBy("slice").applyInArrow(
         _gather, "doc long, n_tokens long, n_known long, base double, score double")
     return out.select(F.col("doc").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
