@@ -39,7 +39,7 @@ SMOOTHING = 2.0  # letters' worth of trust in the shorter context
 BEFORE_BITS, EARLIER_BITS = 15, 5  # classes of the word before, and of the one before that
 LETTERS, NO_WORD, ONE_WORD = 0.4, 0.6, 0.8  # trust in the letters, in no word before, and in one, against the next longer
 SLICE = 4 << 20
-CELLS = 2  # for each cell of other operators, as every token sends its context
+CELLS = 4  # for each cell of other operators, as every token sends its context
 _END = np.array([10], np.uint8)  # the token that closes a text; no word holds a line feed
 _END_HASH = span_hasher(_END)(np.zeros(1, int), np.ones(1, int))[0]
 
@@ -162,14 +162,15 @@ def fit_letters(texts: DataFrame) -> SuffixTree:
     return grow_tree(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy().astype(float))
 
 
-_SENT = {"docs": np.int64, "learned": np.uint8, "hashes": np.uint64, "sizes": np.uint32, "letters": np.uint8,
+_SENT = {"docs": np.int64, "tokens": np.uint32, "learned": np.uint8, "hashes": np.uint64, "sizes": np.uint32, "letters": np.uint8,
          "users": np.uint32, "user": np.uint16, "context": np.uint8}
+_WEIGHED = "slice long, docs binary, tokens binary, users binary, known binary, sums binary, kinds long"
 
 
 def _send(cells: int):
     """For each cell and slice of documents: the slice's words there, and each use of them with its context.
 
-    Only a slice's first message names its documents.
+    Only a slice's first message names its documents and their numbers of tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,12 +195,13 @@ def _messages(texts: Texts, docs: np.ndarray, learned: np.ndarray, cells: int) -
     cell = ((kinds >> np.uint64(20)) % np.uint64(cells)).astype(np.int64)
     by_cell = np.argsort(cell[word] * len(kinds) + word, kind="stable")
     word, owner, context = word[by_cell], owner[by_cell], context[by_cell]
+    tokens = np.bincount(owner, minlength=len(docs))
     present, used = np.unique(cell[word], return_index=True)
     for c, a, b in zip(present.tolist(), used, [*used[1:], len(word)]):
         mine = np.flatnonzero(cell == c)
         size = (ends - starts)[mine]
         at = np.repeat(starts[mine] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        sent = (docs if not a else docs[:0], np.packbits(learned), kinds[mine], size, letters[at],
+        sent = (docs if not a else docs[:0], tokens if not a else tokens[:0], np.packbits(learned), kinds[mine], size, letters[at],
                 np.bincount(word[a:b], minlength=len(kinds))[mine], owner[a:b],
                 context[a:b].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
         yield pa.RecordBatch.from_arrays(
@@ -214,6 +216,31 @@ def _run_sums(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.repeat(np.add.reduceat(values, begins), np.diff(begins, append=len(keys)))
 
 
+def _use_scores(key: np.ndarray, learned: np.ndarray, spelled: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each use of a word: whether training texts hold the word, and log10 of its count and of its chance.
+
+    A key is the word's number, then the context.  In order of keys, the uses of a word after one context
+    stand together, within those after its suffix.
+    """
+    order = np.argsort(key)
+    key, learned = key[order], learned[order].astype(np.int32)
+    word = key >> BEFORE_BITS + EARLIER_BITS
+    known = _run_sums(word, learned)
+    chance = LETTERS * spelled[word]
+    del word
+    chance += (1 - LETTERS) / max(after.sum(), 1) * known
+    back = np.empty((3, len(key)))
+    back[0, order], back[1, order] = known > 0, np.log10(known + 1.0)
+    del known
+    shorter = after.reshape(-1, 1 << EARLIER_BITS).sum(axis=1)
+    for drop, sizes, trust in ((EARLIER_BITS, shorter, NO_WORD), (0, after, ONE_WORD)):
+        total = sizes[(key & (1 << BEFORE_BITS + EARLIER_BITS) - 1) >> drop]
+        chance *= np.where(total > 0, trust, 1.0)
+        chance += (1 - trust) * _run_sums(key >> drop, learned) / np.maximum(total, 1)
+    back[2, order] = np.log10(chance)
+    return back
+
+
 def _weigh(tree: SuffixTree, after: np.ndarray):
     """Count what stands before each word of a cell, score each use, and sum up for each document."""
     def run(cell: pa.Table) -> pa.Table:
@@ -223,42 +250,42 @@ def _weigh(tree: SuffixTree, after: np.ndarray):
         starts = (np.cumsum(sizes) - sizes)[first]
         spelled = 10 ** word_scores(tree, np.concatenate(sent["letters"]), starts, starts + sizes[first])
         word = np.repeat(where, np.concatenate(sent["users"]))
-        context = np.concatenate(sent["context"]).reshape(-1, 3).astype(np.int64) @ np.array([1, 1 << 8, 1 << 16])
-        learned = np.concatenate([np.unpackbits(bits)[user] for bits, user in zip(sent["learned"], sent["user"])]).astype(np.int64)
-        # Sorted so, the uses of a word after one context stand together, within those after its suffix.
-        key = word << BEFORE_BITS + EARLIER_BITS | context
-        order = np.argsort(key)
-        key, n = key[order], learned[order]
-        known = _run_sums(key >> BEFORE_BITS + EARLIER_BITS, n)
-        chance = (1 - LETTERS) * known / max(after.sum(), 1) + LETTERS * spelled[word[order]]
-        shorter = after.reshape(-1, 1 << EARLIER_BITS).sum(axis=1)
-        for drop, sizes_after, trust in ((EARLIER_BITS, shorter, NO_WORD), (0, after, ONE_WORD)):
-            total = sizes_after[context[order] >> drop]
-            seen = _run_sums(key >> drop, n)
-            chance = np.where(total > 0, (1 - trust) * seen / np.maximum(total, 1) + trust * chance, chance)
-        back = np.empty((3, len(key)))
-        back[:, order] = known > 0, np.log10(known + 1), np.log10(chance)
-        users, sums, a = [], [], 0
+        context = np.zeros((len(word), 4), np.uint8)
+        context[:, :3] = np.concatenate(sent["context"]).reshape(-1, 3)
+        context = context.view("<u4")[:, 0]
+        learned = np.concatenate([np.unpackbits(bits)[user] for bits, user in zip(sent["learned"], sent["user"])])
+        seen = int((np.bincount(word, learned) > 0).sum())
+        key = word << BEFORE_BITS + EARLIER_BITS
+        del word
+        key |= context
+        del context
+        back = _use_scores(key, learned, spelled, after)
+        del key, learned
+        users, held, sums, a = [], [], [], 0
         for user in sent["user"]:
             b = a + len(user)
             own = np.unique(user)
             users.append(own.tobytes())
-            sums.append(np.stack([np.bincount(user, x)[own] for x in (np.ones(b - a), *back[:, a:b])]).tobytes())
+            held.append(np.bincount(user, back[0, a:b])[own].astype(np.uint32).tobytes())
+            sums.append(np.stack([np.bincount(user, x)[own] for x in back[1:, a:b]]).tobytes())
             a = b
         only = np.arange(len(sums)) == 0  # the cell's own total stands in its first row
-        seen = np.bincount(word, learned) > 0
-        return pa.table({"slice": cell["slice"], "docs": cell["docs"], "users": pa.array(users, pa.binary()),
-                         "sums": pa.array(sums, pa.binary()), "kinds": np.where(only, int(seen.sum()), 0)})
+        return pa.table({"slice": cell["slice"], "docs": cell["docs"], "tokens": cell["tokens"],
+                         "users": pa.array(users, pa.binary()), "known": pa.array(held, pa.binary()),
+                         "sums": pa.array(sums, pa.binary()), "kinds": np.where(only, seen, 0)})
     return run
 
 
 def _gather(part: pa.Table) -> pa.Table:
-    docs = np.concatenate([np.frombuffer(v.as_buffer(), np.int64) for v in part["docs"]])
-    users = np.concatenate([np.frombuffer(v.as_buffer(), np.uint16) for v in part["users"]])
-    sums = np.concatenate([np.frombuffer(v.as_buffer(), float).reshape(4, -1) for v in part["sums"]], axis=1)
-    tokens, known, base, score = (np.bincount(users, s, len(docs)) for s in sums)
-    return pa.table({"doc": docs, "n_tokens": np.rint(tokens).astype(np.int64),
-                     "n_known": np.rint(known).astype(np.int64), "base": base, "score": score})
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in part[name]])
+
+    docs, users = joined("docs", np.int64), joined("users", np.uint16)
+    base, score = np.concatenate([np.frombuffer(v.as_buffer(), float).reshape(2, -1) for v in part["sums"]], axis=1)
+    known = np.bincount(users, joined("known", np.uint32), len(docs))
+    return pa.table({"doc": docs, "n_tokens": joined("tokens", np.uint32).astype(np.int64),
+                     "n_known": np.rint(known).astype(np.int64),
+                     "base": np.bincount(users, base, len(docs)), "score": np.bincount(users, score, len(docs))})
 
 
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -278,8 +305,7 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     cells = CELLS * cell_count(rows, "text")
     sent = rows.mapInArrow(_send(cells), "cell int, slice long, " + ", ".join(f"{c} binary" for c in _SENT))
     weighed = sent.groupBy("cell").applyInArrow(
-        _weigh(fit_letters(rows.where("learned")), after),
-        "slice long, docs binary, users binary, sums binary, kinds long").checkpoint()
+        _weigh(fit_letters(rows.where("learned")), after), _WEIGHED).checkpoint()
     tokens, kinds = int(after.sum()), weighed.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     out = weighed.groupBy("slice").applyInArrow(
         _gather, "doc long, n_tokens long, n_known long, base double, score double")
