@@ -22,6 +22,12 @@ def test_the_order_of_words_counts(spark):
     assert right > shuffled > unknown
 
 
+def test_long_unknown_words_have_finite_scores(spark):
+    """Made-up words whose chances are smaller than any float."""
+    short, long, longer = scores(spark, ["zq" * 5, "zq" * 500, "zq" * 1000])
+    assert np.isfinite(longer) and longer - long == pytest.approx(long - short, rel=0.05)
+
+
 def test_probabilities_of_texts_add_up_to_at_most_one(spark):
     texts = [" ".join(words) for n in range(5) for words in product(["a", "b", "the"], repeat=n)]
     found = scores(spark, texts)

@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,11 +163,30 @@ def fit_letters(texts: DataFrame) -> SuffixTree:
     return grow_tree(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy().astype(float))
 
 
-_SENT = {"docs": np.int64, "tokens": np.uint32, "learned": np.uint8, "hashes": np.uint64, "sizes": np.uint32, "letters": np.uint8,
-         "users": np.uint32, "user": np.uint16, "context": np.uint8}
+_SENT = {"docs": np.int64, "tokens": np.uint32, "learned": np.uint8, "sizes": np.uint32, "letters": np.uint8,
+         "users": np.uint32, "user": np.uint16, "context": np.uint32}
+_STEPS = 1 << 26  # of a sum that a cell returns, to one; whole steps pack into half the bytes
 _WEIGHED = "slice long, docs binary, tokens binary, users binary, known binary, sums binary, kinds long"
 
 
+def _packed(values: list[np.ndarray]) -> pa.Array:
+    """Each array as one compressed value, the lowest bytes of its items first, which leaves long runs of zeros."""
+    out = []
+    for value in values:
+        planes = np.ascontiguousarray(value).view(np.uint8).reshape(-1, value.itemsize).T.tobytes()
+        out.append(len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True))
+    return pa.array(out, pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    out = []
+    for value in column:
+        data = value.as_buffer()
+        planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+        out.append(np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0])
+    return out
+
+
 def _send(cells: int):
     """For each cell and slice of documents: the slice's words there, and each use of them with its context.
 
@@ -201,12 +221,11 @@ def _messages(texts: Texts, docs: np.ndarray, learned: np.ndarray, cells: int) -
         mine = np.flatnonzero(cell == c)
         size = (ends - starts)[mine]
         at = np.repeat(starts[mine] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        sent = (docs if not a else docs[:0], tokens if not a else tokens[:0], np.packbits(learned), kinds[mine], size, letters[at],
-                np.bincount(word[a:b], minlength=len(kinds))[mine], owner[a:b],
-                context[a:b].astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3])
+        sent = (docs if not a else docs[:0], tokens if not a else tokens[:0], np.packbits(learned), size, letters[at],
+                np.bincount(word[a:b], minlength=len(kinds))[mine], np.diff(owner[a:b], prepend=0), context[a:b])
         yield pa.RecordBatch.from_arrays(
             [pa.array([c], pa.int32()), pa.array([int(docs[0])], pa.int64()),
-             *(pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in zip(sent, _SENT.values()))],
+             *(_packed([x.astype(kind)]) for x, kind in zip(sent, _SENT.values()))],
             ["cell", "slice", *_SENT])
 
 
@@ -244,48 +263,51 @@ def _use_scores(key: np.ndarray, learned: np.ndarray, spelled: np.ndarray, after
 def _weigh(tree: SuffixTree, after: np.ndarray):
     """Count what stands before each word of a cell, score each use, and sum up for each document."""
     def run(cell: pa.Table) -> pa.Table:
-        sent = {name: [np.frombuffer(v.as_buffer(), kind) for v in cell[name]] for name, kind in _SENT.items()}
-        kinds, first, where = np.unique(np.concatenate(sent["hashes"]), return_index=True, return_inverse=True)
-        sizes = np.concatenate(sent["sizes"]).astype(np.int64)
-        starts = (np.cumsum(sizes) - sizes)[first]
-        spelled = 10 ** word_scores(tree, np.concatenate(sent["letters"]), starts, starts + sizes[first])
+        sent = {name: _unpacked(cell[name], kind) for name, kind in _SENT.items() if name not in ("docs", "tokens")}
+        sent["user"] = [np.cumsum(steps, dtype=np.uint16) for steps in sent["user"]]  # sent as differences, modulo 2 ** 16
+        letters, ends = np.concatenate(sent["letters"]), np.cumsum(np.concatenate(sent["sizes"]), dtype=np.int64)
+        starts = np.concatenate([[0], ends[:-1]])
+        kinds, first, where = np.unique(span_hasher(letters)(starts, ends), return_index=True, return_inverse=True)
+        spelled = word_scores(tree, letters, starts[first], ends[first])
         word = np.repeat(where, np.concatenate(sent["users"]))
-        context = np.zeros((len(word), 4), np.uint8)
-        context[:, :3] = np.concatenate(sent["context"]).reshape(-1, 3)
-        context = context.view("<u4")[:, 0]
+        context = np.concatenate(sent.pop("context"))
         learned = np.concatenate([np.unpackbits(bits)[user] for bits, user in zip(sent["learned"], sent["user"])])
-        seen = int((np.bincount(word, learned) > 0).sum())
+        taught = np.bincount(word, learned, len(kinds)) > 0
+        # Letters alone decide on other words, and the chance of a long one is too small for a float.
+        alone = np.where(taught, 0.0, spelled)
         key = word << BEFORE_BITS + EARLIER_BITS
         del word
         key |= context
         del context
-        back = _use_scores(key, learned, spelled, after)
+        back = _use_scores(key, learned, 10 ** (spelled - alone), after)
+        back[2] += alone[key >> BEFORE_BITS + EARLIER_BITS]
         del key, learned
         users, held, sums, a = [], [], [], 0
         for user in sent["user"]:
             b = a + len(user)
             own = np.unique(user)
-            users.append(own.tobytes())
-            held.append(np.bincount(user, back[0, a:b])[own].astype(np.uint32).tobytes())
-            sums.append(np.stack([np.bincount(user, x)[own] for x in back[1:, a:b]]).tobytes())
+            users.append(np.diff(own, prepend=own[:1] * 0))
+            held.append(np.bincount(user, back[0, a:b])[own].astype(np.uint32))
+            sums.append(np.rint(np.concatenate([np.bincount(user, x)[own] for x in back[1:, a:b]]) * _STEPS).astype(np.int64))
             a = b
         only = np.arange(len(sums)) == 0  # the cell's own total stands in its first row
         return pa.table({"slice": cell["slice"], "docs": cell["docs"], "tokens": cell["tokens"],
-                         "users": pa.array(users, pa.binary()), "known": pa.array(held, pa.binary()),
-                         "sums": pa.array(sums, pa.binary()), "kinds": np.where(only, seen, 0)})
+                         "users": _packed(users), "known": _packed(held), "sums": _packed(sums), "kinds": np.where(only, int(taught.sum()), 0)})
     return run
 
 
 def _gather(part: pa.Table) -> pa.Table:
     def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in part[name]])
+        return np.concatenate(_unpacked(part[name], kind))
 
-    docs, users = joined("docs", np.int64), joined("users", np.uint16)
-    base, score = np.concatenate([np.frombuffer(v.as_buffer(), float).reshape(2, -1) for v in part["sums"]], axis=1)
+    docs = joined("docs", np.int64)
+    users = np.concatenate([np.cumsum(steps, dtype=np.uint16) for steps in _unpacked(part["users"], np.uint16)])
+    base, score = np.concatenate([x.reshape(2, -1) for x in _unpacked(part["sums"], np.int64)], axis=1) / _STEPS
     known = np.bincount(users, joined("known", np.uint32), len(docs))
     return pa.table({"doc": docs, "n_tokens": joined("tokens", np.uint32).astype(np.int64),
                      "n_known": np.rint(known).astype(np.int64),
-                     "base": np.bincount(users, base, len(docs)), "score": np.bincount(users, score, len(docs))})
+                     "base": np.bincount(users, base, len(docs)), "score": np.bincount(users, score, len(docs)),
+                     "kinds": np.where(np.arange(len(docs)) == 0, pc.sum(part["kinds"]).as_py(), 0)})
 
 
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -305,10 +327,11 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
     cells = CELLS * cell_count(rows, "text")
     sent = rows.mapInArrow(_send(cells), "cell int, slice long, " + ", ".join(f"{c} binary" for c in _SENT))
     weighed = sent.groupBy("cell").applyInArrow(
-        _weigh(fit_letters(rows.where("learned")), after), _WEIGHED).checkpoint()
-    tokens, kinds = int(after.sum()), weighed.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
+        _weigh(fit_letters(rows.where("learned")), after), _WEIGHED)
+    # Only the few numbers of each document are stored, not the sums that every cell returned for it.
     out = weighed.groupBy("slice").applyInArrow(
-        _gather, "doc long, n_tokens long, n_known long, base double, score double")
+        _gather, "doc long, n_tokens long, n_known long, base double, score double, kinds long").checkpoint()
+    tokens, kinds = int(after.sum()), out.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     return out.select(F.col("doc").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                       (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + kinds + 1)))).alias("base_score"),
                       "score")
