@@ -3,6 +3,7 @@
 import pytest
 
 from tillframe.jobs import layers, rental, sales
+from tillframe.operators import layout
 
 
 def plan_of(df) -> str:
@@ -57,3 +58,9 @@ def test_no_job_plans_a_cross_product_or_python(spark, sf001):
         plan = plan_of(job(spark, sf001))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_clustering_turns_a_text_into_a_number_once_for_each_row(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), (None, 3)], "client string, price int")
+    tree = layout.cluster(rows, ["client", "price"])._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.count("conv(") == 1

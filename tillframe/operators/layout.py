@@ -72,6 +72,21 @@ def _in_order(df: DataFrame, col: str) -> Column:
     return (F.unix_date(value) if isinstance(kind, T.DateType) else value).cast("double")
 
 
+def _with_range(df: DataFrame, number: str, bounds: list[float] | None, bits: int, name: str) -> DataFrame:
+    """Add ``name``: how many of the ``2 ** bits - 1`` sorted ``bounds`` are below ``number``, found by halving.
+
+    Each step is a column of its own, so that a row's number is compared ``bits`` times and not with every bound.
+    """
+    df = df.withColumn(name, F.lit(0))
+    if bounds is None:
+        return df
+    sorted_bounds = F.array(*[F.lit(b) for b in bounds])
+    for half in (1 << bit for bit in reversed(range(bits))):
+        below = F.get(sorted_bounds, F.col(name) + F.lit(half - 1)) < F.col(number)
+        df = df.withColumn(name, F.col(name) + F.when(below, half).otherwise(0))
+    return df
+
+
 def cluster(df: DataFrame, cols: list[str], bits: int = 6) -> DataFrame:
     """Order rows so that a file covers a narrow range of every one of ``cols``, not only of the first.
 
@@ -81,17 +96,19 @@ def cluster(df: DataFrame, cols: list[str], bits: int = 6) -> DataFrame:
     later filter on any of the columns skips most files.  Values are texts,
     dates or numbers; rows without one count as the smallest.
     """
-    numbers = {c: _in_order(df, c) for c in cols}
+    names = {c: f"_number_{k}" for k, c in enumerate(cols)}
+    cuts = [f"_cut_{k}" for k in range(len(cols))]
+    numbered = df.withColumns({n: _in_order(df, c) for c, n in names.items()})
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
     # One list of range bounds for each column passes through the Spark driver.
-    bounds = df.agg(*[F.percentile_approx(n, steps).alias(c) for c, n in numbers.items()]).first()
+    bounds = numbered.agg(*[F.percentile_approx(n, steps).alias(n) for n in names.values()]).first()
     place = F.lit(0).cast("long")
-    for k, (col, number) in enumerate(numbers.items()):
-        above = F.size(F.filter(F.array(*[F.lit(b) for b in bounds[col] or []]).cast("array<double>"), lambda b: b < number))
-        cut = F.when(number.isNull(), 0).otherwise(above)
+    for k, (number, cut) in enumerate(zip(names.values(), cuts)):
+        numbered = _with_range(numbered, number, bounds[number], bits, cut)
         for bit in range(bits):
             to = bit * len(cols) + len(cols) - 1 - k
             place = place + F.shiftleft(F.shiftright(cut, bit).bitwiseAND(F.lit(1)).cast("long"), to)
     # The columns themselves split a place that holds many rows.
     order = [F.col("_place"), *[F.col(c).asc_nulls_first() for c in cols]]
-    return df.withColumn("_place", place).repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+    placed = numbered.withColumn("_place", place).drop(*names.values(), *cuts)
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
