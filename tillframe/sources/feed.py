@@ -24,6 +24,7 @@ Fetch = Callable[[str, int], tuple[int, str]]
 
 NOT_FOUND = 404
 PAGE_SCHEMA = "ds string, page int, body string"
+BATCH_PAGES = 50  # pages that a task hands to Spark at once
 
 
 class FeedError(RuntimeError):
@@ -56,8 +57,8 @@ def fetch_pages(spark: SparkSession, days: list[str], fetch: Fetch) -> DataFrame
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for day in batch["ds"]:
-                for page, body in fetch_day(fetch, day):
-                    yield pd.DataFrame([(day, page, body)], columns=["ds", "page", "body"])
+                for pages in itertools.batched(fetch_day(fetch, day), BATCH_PAGES):
+                    yield pd.DataFrame([(day, *page) for page in pages], columns=["ds", "page", "body"])
 
     day_list = spark.createDataFrame([(d,) for d in days], "ds string")
     return day_list.mapInPandas(run, PAGE_SCHEMA)
