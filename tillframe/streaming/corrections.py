@@ -9,7 +9,7 @@ folders are neither read nor written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,14 @@ from tillframe.sources.tables import path_missing, read_partitioned
 SILVER_BY_FOLDER = T.StructType([*SILVER_SALES.fields, T.StructField("ds", T.StringType())])
 _SEEN = T.StructType([T.StructField("file", T.StringType()), T.StructField("changed", T.TimestampType()),
                       T.StructField("size", T.LongType()), T.StructField("ds", T.StringType())])
-# The folder that holds a file, without the column name of a partitioned layout.
-_FOLDER = r"([^/=]+)/[^/]+$"
+
+
+def _folder(path: str) -> Column:
+    """The folder that holds a file, without the column name of a partitioned layout.
+
+    Cut out by its separators: searching every row's path by a pattern takes far longer than reading the row.
+    """
+    return F.substring_index(F.substring_index(F.substring_index(path, "/", -2), "/", 1), "=", -1)
 
 
 def _or_none(spark: SparkSession, read, schema: T.StructType) -> DataFrame:
@@ -40,7 +46,7 @@ def _landed_files(spark: SparkSession, landing: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.csv").load(landing))
     return files.select(F.col("path").alias("file"), F.col("modificationTime").alias("changed"),
-                        F.col("length").alias("size"), F.regexp_extract("path", _FOLDER, 1).alias("ds"))
+                        F.col("length").alias("size"), _folder("path").alias("ds"))
 
 
 def sync_landed_sales(spark: SparkSession, landing: str, silver: str, seen: str, strict: bool = True) -> list[str]:
@@ -62,7 +68,7 @@ def sync_landed_sales(spark: SparkSession, landing: str, silver: str, seen: str,
     if folders:
         landed = (spark.read.schema(RAW_SALES).options(**CSV_READ).option("recursiveFileLookup", True)
                   .option("pathGlobFilter", "*.csv").csv(folders)
-                  .withColumn("ds", F.regexp_extract("_metadata.file_path", _FOLDER, 1)))
+                  .withColumn("ds", _folder("_metadata.file_path")))
         cleaned = silver_sales(landed, strict, keep=["ds"])
     else:
         cleaned = spark.createDataFrame([], SILVER_BY_FOLDER)
