@@ -113,3 +113,14 @@ def test_sql_rewards_report_agrees_with_the_job(spark, sf001):
     assert got == want
     with pytest.raises(Exception):
         spark.sql("SELECT * FROM rewards_report(0, 20.00, DATE '2022-08-15')").collect()
+
+
+def test_json_pages_are_checked_beforehand_only_where_avro_is_replaced(spark, tmp_path, monkeypatch):
+    # A made-up page file.
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "a.json").write_text('[{"client": "a", "purchase_date": "2022-01-01", "product": "p", "price": 3}]')
+    checks = []
+    monkeypatch.setattr(files, "validate", checks.append)
+    for times in (0, 1):
+        files.json_to_avro(spark, str(tmp_path / "pages"), str(tmp_path / "avro"))
+        assert len(checks) == times

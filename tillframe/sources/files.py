@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillframe.schemas import FEED_RECORD, FEED_RECORD_AVRO
+from tillframe.sources.writers import path_exists, validate
 
 # Spark's built-in Avro source, named by class: the short name "avro" needs
 # the separate spark-avro package on the class path.
@@ -73,12 +74,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def json_to_avro(spark: SparkSession, src: str, dst: str) -> None:
     """Convert the JSON page files of ``src`` to Avro at ``dst``.
 
-    Every record is checked first, so a bad record fails the job before the
-    destination is touched.
+    A bad record fails the job.  Where something is stored at ``dst``, every
+    record is checked first, so that a failure leaves it as it was; a new
+    destination gets its files only when all are written.
     """
     records = read_json_pages(spark, src)
-    checked = check_required(records)
-    checked.write.format("noop").mode("overwrite").save()
+    if path_exists(spark, dst):
+        validate(check_required(records))
     write_avro(records, dst)
 
 
